@@ -22,6 +22,7 @@ def build_session(master: str | None = None, app_name: str = "roadflow",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.driver.memory": "8g",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -61,3 +62,15 @@ def job_folder(spark: SparkSession, name: str) -> str:
         local = path[len("file:"):] if path.startswith("file:") else path
         os.makedirs(local, exist_ok=True)
     return path
+
+
+def stage(df, name: str):
+    """Writes ``df`` as Parquet in a new job folder and returns the stored table.
+
+    Used between steps so later joins read a stored table with an honest size
+    estimate instead of re-planning and recomputing the whole lineage.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
