@@ -81,10 +81,10 @@ def way_attributes(elements: DataFrame, keep_response: bool = False) -> DataFram
     return out if keep_response else out.drop("response_id")
 
 
-def dedup_ways(attributes: DataFrame) -> DataFrame:
+def dedup_ways(attributes: DataFrame, keep_response: bool = False) -> DataFrame:
     """One row per way id: the copy from the newest response, ties by the other columns."""
     out = keep_greatest(attributes, ["id"], order=["response_id"], exclude_from_ties=["processed_at"])
-    return out.select(*WAY_COLUMNS)
+    return out.select(*WAY_COLUMNS, *(["response_id"] if keep_response else []))
 
 
 def ways_with_text_flags(ways: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def write_messages(df: DataFrame, sink: str, topic: str | None = None, mode: str
 
 
 def read_message_stream(spark: SparkSession, source: str, schema: StructType | None = None,
-                        kafka_options: dict | None = None) -> DataFrame:
+                        kafka_options: dict | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribes to a topic from the earliest offset, or streams a message folder.
 
     Either way the frame has ``msg_key`` and ``msg_value`` as strings.
@@ -58,6 +59,16 @@ def read_message_stream(spark: SparkSession, source: str, schema: StructType | N
                           F.col("value").cast("string").alias("msg_value"),
                           F.col("offset").alias("msg_offset"), F.col("timestamp").alias("msg_timestamp"))
     reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if schema is None:
         schema = spark.read.parquet(source).schema
-    return reader.schema(schema).parquet(source)
+    return reader.schema(schema).parquet(_stream_path(source))
+
+
+def _stream_path(source: str) -> str:
+    """A file stream lists a folder; a single Parquet file is matched by a one-file glob instead."""
+    name = source.rstrip("/").rsplit("/", 1)[-1]
+    if name.endswith(".parquet"):
+        return source.rstrip("/")[:-1] + "[" + source.rstrip("/")[-1] + "]"
+    return source
