@@ -155,3 +155,14 @@ def route_comparison_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_comparison_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hop of every compared route with its attributes, factors and cost."""
     return compare_routes(spark, tables_dir)["edges"]
+
+
+def simplified_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routing-graph edges with pass-through nodes contracted into junction-to-junction edges."""
+    from roadflow.operators.simplify import simplify_graph
+    return simplify_graph(stage(largest_component(spark, tables_dir), "component_edges"))
+
+
+def osm_to_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw elements through the simplified, costed graph and snapping to the route comparison summary."""
+    return compare_routes(spark, tables_dir, simplified=True)["summary"]
