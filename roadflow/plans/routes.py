@@ -103,7 +103,9 @@ def stored_graph(spark: SparkSession, tables_dir: str, simplified: bool = False)
     costed = spark.read.parquet(folder + "/costed")
     graph.graph_nodes(component, positions).write.mode("overwrite").parquet(folder + "/nodes")
     routing.cheapest_parallel_edges(costed).write.mode("overwrite").parquet(folder + "/cheapest")
-    return {"folder": folder, "costed": costed, "nodes": spark.read.parquet(folder + "/nodes"),
+    nodes = spark.read.parquet(folder + "/nodes")
+    routing.grid_cells(nodes).write.mode("overwrite").parquet(folder + "/cells")
+    return {"folder": folder, "costed": costed, "nodes": nodes, "cells": spark.read.parquet(folder + "/cells"),
             "cheapest": spark.read.parquet(folder + "/cheapest")}
 
 
@@ -125,7 +127,7 @@ def compare_routes(spark: SparkSession, tables_dir: str, simplified: bool = Fals
     snapped = routing.snap_requests(requests, g["nodes"])
     snapped.write.mode("overwrite").parquet(folder + "/snapped")
     snapped = spark.read.parquet(folder + "/snapped")
-    paths = routing.shortest_paths(snapped, g["cheapest"])
+    paths = routing.shortest_paths(snapped, g["cheapest"], cells=g["cells"])
     paths.write.mode("overwrite").parquet(folder + "/paths")
     paths = spark.read.parquet(folder + "/paths")
     hops = routing.route_hops(paths, g["cheapest"], g["costed"])
@@ -144,7 +146,7 @@ def shortest_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = stored_graph(spark, tables_dir)
     requests = read_table(spark, tables_dir, "route_requests")
     snapped = routing.snap_requests(requests, g["nodes"])
-    return routing.shortest_paths(snapped, g["cheapest"])
+    return routing.shortest_paths(snapped, g["cheapest"], cells=g["cells"])
 
 
 def route_comparison_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def _dijkstra(adj, src):
     return dist
 
 
-@settings(max_examples=4, deadline=None)
+@settings(max_examples=6, deadline=None)
 @given(st.integers(min_value=0, max_value=10_000))
 def test_shortest_paths_equal_dijkstra(spark, seed):
     rnd = random.Random(seed)
@@ -94,7 +94,10 @@ def test_shortest_paths_equal_dijkstra(spark, seed):
     pairs = [(f"r{i}", rnd.randrange(n), rnd.randrange(n)) for i in range(4)]
     snapped = spark.createDataFrame([(r, o, 0.0, d, 0.0) for r, o, d in pairs],
                                     "route_name string, origin_node long, origin_dist_m double, dest_node long, dest_dist_m double")
-    got = {r.route_name: (r.path, r.total) for r in routing.shortest_paths(snapped, weighted, weights=["w"]).collect()}
+    # Three cells per graph, so that paths cross cell borders and come back.
+    cells = spark.createDataFrame([(x, x % 3) for x in range(n)], "node long, cell long")
+    got = {r.route_name: (r.path, r.total)
+           for r in routing.shortest_paths(snapped, weighted, weights=["w"], cells=cells).collect()}
     adj = {}
     best = {}
     for _, u, v, w in rows:
