@@ -157,3 +157,25 @@ def test_snapping_equals_brute_force(spark):
     for pid, lat, lon in points:
         want = min(nodes, key=lambda n: (_hav((lat, lon), (n[1], n[2])), n[0]))[0]
         assert got[pid] == want
+
+
+def test_each_variant_is_least_on_its_own_measure(spark, sf001):
+    """Over the whole request table: the shortest route is never longer, the fastest never slower in
+    free flow, and the adjusted route never slower after adjustment than the other two."""
+    from roadflow.plans import routes
+    rows = routes.route_comparison_summary(spark, sf001).collect()
+    by_request = {}
+    for r in rows:
+        by_request.setdefault(r.route_name, {})[r.weight] = r
+    measure = {"length": "distance_km", "travel_time": "base_time_min", "cost_time_s": "adjusted_time_min"}
+    checked = 0
+    for variants in by_request.values():
+        assert set(variants) == set(measure)
+        if any(getattr(v, "distance_km") is None for v in variants.values()):
+            assert all(v.distance_km is None for v in variants.values())
+            continue
+        for weight, col in measure.items():
+            own = getattr(variants[weight], col)
+            assert all(own <= getattr(other, col) for other in variants.values())
+        checked += 1
+    assert checked > 0
