@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadflow.llm import mixing, packing, quality, secrets, simhash
+from roadflow.llm import credentials, mixing, packing, quality, simhash
 from roadflow.session import stage
 
 
@@ -27,7 +27,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def secret_scan(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their secrets taken out."""
-    return secrets.redact(docs)
+    return credentials.redact(docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

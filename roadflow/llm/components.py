@@ -51,3 +51,12 @@ def components(links: DataFrame) -> DataFrame:
         moved = earlier.join(later, "to", "left").select("node", F.coalesce("label", "to").alias("label"))
         labels = stage(moved.unionByName(labels.join(earlier.select("node"), "node", "left_anti")), "labels")
     return labels
+
+
+def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, component_id)``: the smallest ``id`` among the ``nodes(node, id)`` that links connect."""
+    labels = components(links).withColumnRenamed("node", "_node")
+    named = stage(nodes.join(labels, F.col("node") == F.col("_node"), "left").select(
+        "node", F.coalesce("label", "node").alias("label"), "id"), "labelled")
+    least = stage(named.groupBy("label").agg(F.min("id").alias("component_id")), "least")
+    return stage(named.join(least, "label").select("node", "component_id"), "components")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import mixing, packing, quality, secrets, simhash
+from roadflow.llm import credentials, licences, mixing, neighbours, packing, quality, sharding, simhash
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def of(*kinds):
         return F.filter("spans", lambda s: s["kind"].isin(*kinds))
 
-    return secrets.scan(_documents(spark, tables_dir)).select(
+    return credentials.scan(_documents(spark, tables_dir)).select(
         "doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")),
         F.sha2(joined(of("assign", "access", "hex")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
@@ -52,3 +52,26 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix(_documents(spark, tables_dir)).withColumn(
         "_row", F.explode(F.sequence(F.lit(1).cast("long"), "n"))).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate links and groups of all embeddings of the same label."""
+    return neighbours.link_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet")).withColumn(
+        "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shard and a place in it for every document, with equal row counts."""
+    return sharding.shard_documents(_documents(spark, tables_dir)).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    place = F.transform("places", lambda p: p["word"])
+    phrases = F.array_sort(F.array_distinct(F.transform("places", lambda p: p["label"])))
+    return licences.scan(_documents(spark, tables_dir)).select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(place).alias("first_word"),
+        F.array_max(place).alias("last_word"), F.array_join(phrases, ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.components import components, local_roots
+from roadflow.llm.components import local_roots, smallest_ids
 from roadflow.llm.text import LOWER, filled, pieces, translated, words
 from roadflow.session import stage
 
@@ -160,13 +160,10 @@ def link_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int =
     ignored; an empty table gives an empty result.
     """
     marked = stage(fingerprints(docs, shingle), "fingerprints")
-    each = stage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct")
-    labels = components(near_links(each.select("fingerprint"), radius))
-    named = stage(each.join(labels, each["fingerprint"] == labels["node"], "left").select(
-        "fingerprint", F.coalesce("label", "fingerprint").alias("label"), "doc_id"), "labelled")
-    least = stage(named.groupBy("label").agg(F.min("doc_id").alias("component_id")), "least")
-    final = stage(named.join(least, "label").select("fingerprint", "component_id"), "components")
-    return marked.join(final, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    each = stage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+                 .withColumnRenamed("fingerprint", "node"), "distinct")
+    final = smallest_ids(each, near_links(each.select(F.col("node").alias("fingerprint")), radius))
+    return marked.join(final, F.col("fingerprint") == F.col("node")).select("doc_id", "text_hash", "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
