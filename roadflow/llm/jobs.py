@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import credentials, licences, mixing, neighbours, packing, quality, sharding, simhash
+from roadflow.llm import credentials, licences, mixing, neighbours, packing, passages, quality, sharding, simhash, suffixes
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +75,13 @@ def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"), F.array_min(place).alias("first_word"),
         F.array_max(place).alias("last_word"), F.array_join(phrases, ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without its repeated passages of 35 words."""
+    return passages.remove_repeated(_documents(spark, tables_dir))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without strings of 50 bytes that a document with a smaller id has."""
+    return suffixes.remove_repeated(_documents(spark, tables_dir))
