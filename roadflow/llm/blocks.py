@@ -25,13 +25,13 @@ MOST_BUCKETS = 100_000
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-def store_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+def store_blocks(docs: DataFrame, block_bytes: int | None = None) -> tuple[DataFrame, int]:
     """``docs`` with a ``doc`` number and a ``block``, stored in buckets by block; and the number of slices."""
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 1
     buckets = min(MOST_BUCKETS, -(-size // BUCKET_BYTES))
     name = f"blocks_{uuid.uuid4().hex}"
     (docs.withColumn("doc", F.monotonically_increasing_id())
-     .withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(-(-size // BLOCK_BYTES))))
+     .withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(-(-size // (block_bytes or BLOCK_BYTES)))))
      .repartition(buckets, "block").write.bucketBy(buckets, "block")
      .option("path", f"{job_folder(docs.sparkSession, 'blocks')}/table").saveAsTable(name))
     return docs.sparkSession.table(name), -(-size // SLICE_BYTES)
@@ -48,15 +48,30 @@ def mixed_bits(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _sums(values: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the values before each place, weighted by powers of ``base``, and the inverse powers."""
+    powers = np.full(len(values) + 1, np.uint64(base))
+    powers[0] = 1
+    np.cumprod(powers, out=powers)
+    powers[:-1] *= values
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(powers[:-1])))
+    powers[:] = _inverse(base)
+    powers[0] = 1
+    return total, np.cumprod(powers, out=powers)
+
+
 def rolling(values: np.ndarray, length: int, base: int = BASES[0]) -> np.ndarray:
     """A hash of every run of ``length`` values; the values are random 64-bit numbers for what they stand for."""
     if len(values) < length:
         return np.empty(0, np.uint64)
-    powers = np.full(len(values), np.uint64(base))
-    powers[0] = 1
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * np.cumprod(powers))))
-    powers[1:] = _inverse(base)
-    return mixed_bits((total[length:] - total[:-length]) * np.cumprod(powers)[:len(total) - length])
+    total, inverse = _sums(values, base)
+    return mixed_bits((total[length:] - total[:-length]) * inverse[:len(total) - length])
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, base: int = BASES[0]) -> np.ndarray:
+    """A hash of each run of values that begins at one of ``starts`` and has its own size."""
+    total, inverse = _sums(values, base)
+    return mixed_bits((total[starts + sizes] - total[starts]) * inverse[starts])
 
 
 def anchors(grams: np.ndarray, width: int) -> np.ndarray:

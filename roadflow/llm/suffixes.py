@@ -21,12 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.blocks import BASES, SENT, Sketch, anchors, held_in, mixed_bits, repeated, rolling, store_blocks, window_starts
+from roadflow.llm.blocks import (BASES, SENT, Sketch, anchors, held_in, mixed_bits, repeated, rolling, run_hashes,
+                                 store_blocks, window_starts)
 from roadflow.llm.text import filled, owner, per_text, raw
 from roadflow.session import stage
 
 LENGTH = 50
 ROWS_AT_ONCE = 1 << 16
+#: Text of a block; a task holds some 50 times as much in numbers.
+BLOCK_BYTES = 3 << 20
 BYTE_VALUES = mixed_bits(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASES[0]))
 TUPLE = "anchor long, after binary, before binary, doc_id long, block long, around long"
 
@@ -49,11 +52,8 @@ class _Bytes:
         text = np.searchsorted(self.bounds, places, "right") - 1
         before = np.minimum(places - self.bounds[text], self.length - self.gram)
         after = np.minimum(self.bounds[text + 1] - places, self.length)
-        hashes = np.full(len(places), 0, np.uint64)
-        values, span = BYTE_VALUES[self.data], before + after
-        for size in np.unique(span):
-            own = span == size
-            hashes[own] = rolling(values, int(size), BASES[1])[(places - before)[own]]
+        span = before + after
+        hashes = run_hashes(BYTE_VALUES[self.data], places - before, span, BASES[1])
         return text, before, after, mixed_bits(hashes + before.astype(np.uint64) * np.uint64(BASES[0])
                                                + span.astype(np.uint64))
 
@@ -157,7 +157,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             "n_removed"), gone.cast("long").alias("n_spans"),
         F.sha2(F.when(gone, F.lit("")).otherwise(F.col("text")).cast("binary"), 256).alias("kept_sha256"))
 
-    blocks, slices = store_blocks(marked.where("not settled").select("doc_id", "text"))
+    blocks, slices = store_blocks(marked.where("not settled").select("doc_id", "text"), BLOCK_BYTES)
     sketch = Sketch(slices, 1)
 
     def count(part: pa.Table) -> pa.Table:

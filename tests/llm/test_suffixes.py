@@ -24,7 +24,7 @@ def plain(ids, texts, length):
 
 
 def test_known_strings_are_removed(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(suffixes, "BLOCK_BYTES", 20_000)
     monkeypatch.setattr(blocks, "BUCKET_BYTES", 90_000)
     monkeypatch.setattr(blocks, "SLICE_BYTES", 100_000)
     monkeypatch.setattr(suffixes, "ROWS_AT_ONCE", 500)
