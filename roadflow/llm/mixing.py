@@ -120,10 +120,13 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
 
 
 def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 7) -> DataFrame:
-    """``docs`` with every row as often as the mix takes it."""
+    """``docs`` with every row as often as the mix takes it.
+
+    The ids that the mix takes grow with the corpus, so they are merged and never broadcast.
+    """
     taken = stage(mix(docs, weights, most, seed).where("copies > 0"), "taken").select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("source").alias("_source"),
-        F.col("copies").alias("_copies"))
+        F.col("copies").alias("_copies")).hint("merge")
     return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]) & (F.xxhash64(docs["text"]) == taken["_hash"])
                      & docs["source"].eqNullSafe(taken["_source"])).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies")))).select(*(docs[c] for c in docs.columns))

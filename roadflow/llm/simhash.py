@@ -176,7 +176,7 @@ def keep_one(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS
     # A repeated id can stand for several texts of one group; the text with the smallest hash stays.
     first = linked.groupBy("doc_id").agg(F.min(F.struct("text_hash", "n")).alias("first")).where("doc_id is not null")
     stays = stage(first.select("doc_id", "first.*").unionByName(linked.where("doc_id is null")), "staying").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("n").alias("_n"))
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("n").alias("_n")).hint("merge")
     texts = docs.join(stays, docs["doc_id"].eqNullSafe(stays["_id"]) & (F.xxhash64(docs["text"]) == stays["_hash"]))
     once = texts.where("_n = 1").select(*(docs[c] for c in docs.columns))
     again = texts.where("_n > 1").dropDuplicates(["_id", "_hash"]).select(*(docs[c] for c in docs.columns))
