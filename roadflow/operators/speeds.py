@@ -9,7 +9,7 @@ from roadflow.functions.numbers import round_half_even
 from roadflow.functions.text import road_key
 
 
-def exact_mean(value: Column, scale: int = 2) -> Column:
+def exact_mean(value: Column, scale: int = 6) -> Column:
     """Mean of values with at most ``scale`` decimals, summed exactly as decimals.
 
     The sum cannot depend on row order, so a rounding tie stays a tie on every engine.
@@ -18,11 +18,11 @@ def exact_mean(value: Column, scale: int = 2) -> Column:
     return F.try_divide(F.sum(dec).cast("double"), F.count(value).cast("double"))
 
 
-def weighted_mean(value: Column, weight: Column, scale: int = 2) -> Column:
+def weighted_mean(value: Column, weight: Column, scale: int = 6) -> Column:
     """Mean weighted over rows with a value and a positive weight; the plain mean without such rows."""
     ok = value.isNotNull() & weight.isNotNull() & (weight > 0)
-    num = F.sum(F.when(ok, value.cast(f"decimal(18,{scale})") * weight.cast("decimal(20,0)")))
-    den = F.sum(F.when(ok, weight.cast("decimal(20,0)")))
+    num = F.sum(F.when(ok, value.cast(f"decimal(18,{scale})") * weight.cast("decimal(18,0)")))
+    den = F.sum(F.when(ok, weight.cast("decimal(18,0)")))
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), exact_mean(value, scale))
 
 
@@ -30,7 +30,7 @@ def speed_by_road(speeds: DataFrame) -> DataFrame:
     """Per speed-profile road key: counts, stations, dates, mean, median, weighted and latest speed."""
     keyed = speeds.withColumn("road_key", road_key(F.col("road_name"), "speed")).where(
         F.col("road_key").isNotNull())
-    latest = F.struct("measurement_date", "source_file", "direction")
+    latest = F.struct("measurement_date", "source_file", "direction", "day_of_week", "avg_speed_kmh", "road_name")
     speed = F.col("avg_speed_kmh")
     return keyed.groupBy("road_key").agg(
         F.max_by("road_name", latest).alias("road_name"),

@@ -9,6 +9,7 @@ from roadflow.functions.factors import congestion_level, traffic_factor
 from roadflow.functions.numbers import round_half_even
 from roadflow.functions.text import road_key
 from roadflow.operators.dedup import keep_greatest
+from roadflow.operators.speeds import exact_mean
 from roadflow.schemas import TRAFFIC_MESSAGE
 from roadflow.sources.messages import decode_messages
 
@@ -62,7 +63,7 @@ def traffic_by_road(traffic: DataFrame) -> DataFrame:
         F.min("measurement_time").alias("date_min"),
         F.max("measurement_time").alias("date_max"),
         round_half_even(F.max("traffic_factor"), 3).alias("traffic_factor_max"),
-        round_half_even(F.avg("traffic_factor"), 3).alias("traffic_factor_mean"),
+        round_half_even(exact_mean(F.col("traffic_factor")), 3).alias("traffic_factor_mean"),
         F.max("vehicle_count").cast("int").alias("vehicle_count_max"),
         round_half_even(F.avg("vehicle_count"), 2).alias("vehicle_count_mean"),
     )

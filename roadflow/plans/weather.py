@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import traffic as traffic_ops
 from roadflow.operators import weather as ops
-from roadflow.sources.tables import read_table
+from roadflow.sources.tables import read_optional_parquet, read_table, table_path
+
+MESSAGES = "msg_offset long, msg_key string, msg_value string, msg_timestamp timestamp"
 
 
 def weather_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,8 +26,9 @@ def weather_factor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def worst_weather_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The single weather factor applied to every road edge."""
-    return ops.worst_weather(weather_dedup(spark, tables_dir))
+    """The single weather factor applied to every road edge; 1 without a weather table."""
+    messages = read_optional_parquet(spark, table_path(tables_dir, "weather_messages"), MESSAGES)
+    return ops.worst_weather(ops.dedup_weather(ops.weather_hours(messages)))
 
 
 def forecast_hour_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def read_optional_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_optional_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A processed table that may be missing: an empty typed frame then."""
     try:
         return spark.read.schema(schema).parquet(path)
