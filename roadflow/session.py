@@ -34,6 +34,14 @@ def build_session(master: str | None = None, app_name: str = "roadflow",
     return builder.getOrCreate()
 
 
+def show_package(spark: SparkSession) -> None:
+    """Lets Python workers import this package from where the driver did, also if that is not on their path."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    known = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if root not in known.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, (known, root)))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job outputs.
 
