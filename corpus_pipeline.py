@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.llm import credentials, mixing, packing, quality, simhash
-from roadflow.session import stage
+from roadflow.session import show_package, stage
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,6 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applies all stages to the ``documents`` of ``tables_dir``."""
+    show_package(spark)
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, step in STAGES:
         docs = stage(step(spark, docs, tables_dir), name.replace(" ", "-"))

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm import credentials, licences, mixing, neighbours, packing, passages, quality, sharding, simhash, suffixes
+from roadflow.session import show_package
+
+
+def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    show_package(spark)
+    return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return _table(spark, tables_dir, "documents")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +62,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate links and groups of all embeddings of the same label."""
-    return neighbours.link_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet")).withColumn(
+    return neighbours.link_vectors(_table(spark, tables_dir, "embeddings")).withColumn(
         "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
