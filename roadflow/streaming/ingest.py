@@ -24,6 +24,10 @@ from roadflow.operators import traffic as traffic_ops
 from roadflow.operators import weather as weather_ops
 from roadflow.sources.messages import encode_messages, read_message_stream
 
+# The partition that holds a table's columns before any batch.
+EMPTY_BATCH = -1
+FILES_PER_TRIGGER = 1000
+
 
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
@@ -38,7 +42,7 @@ class BatchJob:
 
     def handler(self, table: str, counts_root: str, messages: str | None):
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if batch.isEmpty():
+            if batch_id != EMPTY_BATCH and batch.isEmpty():
                 return
             rows = self.transform(batch).persist()
             try:
@@ -54,11 +58,14 @@ class BatchJob:
 
 def run_stream(spark: SparkSession, source: str, job: BatchJob, table: str, checkpoint: str,
                counts_root: str, messages: str | None = None, kafka_options: dict | None = None,
-               max_files_per_trigger: int | None = None) -> None:
+               max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
     """Consumes everything available now, then stops; rerunning resumes from the checkpoint."""
     stream = read_message_stream(spark, source, kafka_options=kafka_options,
                                  max_files_per_trigger=max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(job.handler(table, counts_root, messages))
+    handle = job.handler(table, counts_root, messages)
+    # Tables exist, without rows, before the first message arrives.
+    handle(spark.createDataFrame([], stream.schema), EMPTY_BATCH)
+    query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:

@@ -28,3 +28,16 @@ def test_retried_batch_replaces_its_rows(spark, sf001):
     handle(batch, 0)
     handle(batch, 0)
     assert spark.read.parquet(root + "/table").count() == job.transform(batch).count()
+
+
+def test_empty_sources_give_empty_tables(spark, tmp_path):
+    from roadflow.plans import streams
+
+    text = "msg_offset long, msg_key string, msg_value string, msg_timestamp timestamp"
+    elements = ("response_id long, element_type string, element_id long, lat double, lon double, "
+                "nodes array<long>, tags map<string, string>")
+    for name, schema in (("traffic_messages", text), ("weather_messages", text), ("osm_elements", elements)):
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (streams.traffic_stream_ingest, streams.traffic_batch_counts, streams.weather_stream_ingest,
+                streams.weather_batch_counts, streams.ways_stream_ingest):
+        assert job(spark, str(tmp_path)).collect() == []
