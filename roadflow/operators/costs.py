@@ -61,8 +61,13 @@ def edge_name_matching(edges: DataFrame, traffic_lookup: DataFrame, speed_lookup
     """Matched traffic and speed keys and values of every edge (NULL when unmatched)."""
     t = match_names(edges, traffic_lookup, "traffic")
     s = match_names(edges, speed_lookup, "speed")
-    joined = edges.join(t, "name", "left").join(s, "name", "left")
-    return joined.select("u", "v", "key", "traffic_road_key", "traffic_value", "speed_road_key", "speed_value")
+    columns = ["u", "v", "key", "traffic_road_key", "traffic_value", "speed_road_key", "speed_value"]
+    named = edges.where(F.col("name").isNotNull()).join(t, "name", "left").join(s, "name", "left").select(*columns)
+    # Edges without a name match nothing; in the joins they would all be one key.
+    types = dict(named.dtypes)
+    unnamed = edges.where(F.col("name").isNull()).select(
+        "u", "v", "key", *(F.lit(None).cast(types[c]).alias(c) for c in columns[3:]))
+    return named.unionByName(unnamed)
 
 
 def edge_costs(edges: DataFrame, matches: DataFrame, weather: DataFrame) -> DataFrame:

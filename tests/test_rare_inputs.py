@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from roadflow.operators import meters, reports, routing, traffic
-from roadflow.plans import weather
+from roadflow.operators import meters, reports, routing, simplify, traffic
+from roadflow.plans import ingest, weather
+from roadflow.session import shared_root
 from roadflow.sources.files import read_csv, write_csv
 
 
@@ -20,6 +21,29 @@ def test_route_over_two_cells_begins_at_its_origin(spark):
     assert (rows["same"]["path"], rows["same"]["total"]) == ([3], 0.0)
 
 
+def test_rings_of_any_size_are_contracted(spark):
+    def ring(size, first):
+        nodes = [first + k for k in range(size)]
+        pairs = [*zip(nodes, nodes[1:] + nodes[:1])]
+        return [(u, v, 0, 1, None, None, None, 1.0) for u, v in pairs + [(v, u) for u, v in pairs]]
+
+    schema = ("u long, v long, key int, way_id long, name array<string>, highway array<string>, maxspeed string, "
+              "length double")
+    for size in (3, 4, 5, 8):
+        rows = simplify.simplify_graph(spark.createDataFrame(ring(size, 10), schema)).collect()
+        assert [(r["u"], r["v"], r["length"]) for r in rows] == [(10, 10, float(size))] * 2
+
+
+def test_messages_of_a_loader_are_sent(spark, tmp_path):
+    names = meters.REQUIRED_COLUMNS
+    row = ("f", 1, "meter", "s1", "Station", "Prosta", "N", "52.1", "21.0", "2026-01-01 10:00:00", "60", "5", None)
+    spark.createDataFrame([row], "source_file string, line_no int, " + ", ".join(f"{n} string" for n in names)).write.parquet(
+        str(tmp_path / "meter_csv.parquet"))
+    out = ingest.counter_csv_publish(spark, str(tmp_path)).collect()
+    sent = spark.read.parquet(shared_root(spark).rstrip("/") + "/counter_messages-*/messages").where("msg_key = 's1:2026-01-01 10:00:00'")
+    assert [r["msg_key"] for r in out] == [r["msg_key"] for r in sent.collect()] == ["s1:2026-01-01 10:00:00"]
+
+
 def test_far_points_snap_and_the_meridian_is_no_border(spark):
     nodes = spark.createDataFrame([(1, 40.0, -80.0), (2, 40.1, -80.1), (3, 10.0, -179.999)], "id long, lat double, lon double")
     points = spark.createDataFrame([("far", 40.0, 100.0), ("across", 10.0, 179.999), ("near", 40.09, -80.1)],
