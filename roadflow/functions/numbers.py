@@ -23,12 +23,6 @@ def decimal_comma_double(text: Column) -> Column:
     return F.when(~cleaned.isin("", "-"), cleaned.try_cast("double"))
 
 
-def spaced_integer(text: Column) -> Column:
-    """An integer whose thousands may be split by (no-break) spaces; junk gives NULL."""
-    cleaned = F.regexp_replace(text, r"(?U)\s+", "")
-    return F.when(cleaned.rlike(r"^[+-]?[0-9]+$"), cleaned.try_cast("long"))
-
-
 def collapse_spaces_expr(text: Column) -> Column:
     """Runs of any Unicode white space become one space; ends are trimmed."""
     return F.regexp_replace(F.regexp_replace(text, r"(?U)\s+", " "), r"^ | $", "")

@@ -57,26 +57,33 @@ def match_names(edges: DataFrame, lookup: DataFrame, prefix: str) -> DataFrame:
                          F.col("m.value").alias(f"{prefix}_value"))
 
 
-def edge_name_matching(edges: DataFrame, traffic_lookup: DataFrame, speed_lookup: DataFrame) -> DataFrame:
-    """Matched traffic and speed keys and values of every edge (NULL when unmatched)."""
+MATCHES = ["traffic_road_key", "traffic_value", "speed_road_key", "speed_value"]
+
+
+def matched_edges(edges: DataFrame, traffic_lookup: DataFrame, speed_lookup: DataFrame) -> DataFrame:
+    """The edges with their matched traffic and speed keys and values (NULL when unmatched)."""
     t = match_names(edges, traffic_lookup, "traffic")
     s = match_names(edges, speed_lookup, "speed")
-    columns = ["u", "v", "key", "traffic_road_key", "traffic_value", "speed_road_key", "speed_value"]
+    columns = edges.columns + MATCHES
     named = edges.where(F.col("name").isNotNull()).join(t, "name", "left").join(s, "name", "left").select(*columns)
     # Edges without a name match nothing; in the joins they would all be one key.
     types = dict(named.dtypes)
-    unnamed = edges.where(F.col("name").isNull()).select(
-        "u", "v", "key", *(F.lit(None).cast(types[c]).alias(c) for c in columns[3:]))
+    unnamed = edges.where(F.col("name").isNull()).select("*", *(F.lit(None).cast(types[c]).alias(c) for c in MATCHES))
     return named.unionByName(unnamed)
 
 
-def edge_costs(edges: DataFrame, matches: DataFrame, weather: DataFrame) -> DataFrame:
-    """Adjusted travel time per edge: ``travel_time * weather * max(traffic, speed factor)``.
+def edge_name_matching(edges: DataFrame, traffic_lookup: DataFrame, speed_lookup: DataFrame) -> DataFrame:
+    """Matched traffic and speed keys and values of every edge (NULL when unmatched)."""
+    return matched_edges(edges, traffic_lookup, speed_lookup).select("u", "v", "key", *MATCHES)
+
+
+def edge_costs(matched: DataFrame, weather: DataFrame) -> DataFrame:
+    """Adjusted travel time per matched edge: ``travel_time * weather * max(traffic, speed factor)``.
 
     ``weather`` is the one-row worst-weather frame; ``cost_source`` names which
     lookups matched, even when the matched factor is 1.0.
     """
-    joined = edges.join(matches, ["u", "v", "key"], "left").crossJoin(F.broadcast(weather))
+    joined = matched.crossJoin(F.broadcast(weather))
     speed_ok = F.col("speed_value").isNotNull() & (F.col("speed_value") > 0)
     measured = F.when(speed_ok, F.col("speed_value"))
     speed_key = F.when(speed_ok, F.col("speed_road_key"))

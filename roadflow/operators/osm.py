@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from roadflow.functions.text import strip_spaces
 from roadflow.operators.dedup import keep_greatest
+from roadflow.schemas import OSM_RESPONSE
+from roadflow.sources.messages import decode_messages
 
 # Estimated free-flow speed (km/h) by highway class when maxspeed has no number.
 DEFAULT_SPEED_KMH = [("motorway", 100.0), ("trunk", 80.0), ("primary", 60.0), ("secondary", 50.0),
@@ -41,13 +43,6 @@ def osm_nodes(elements: DataFrame) -> DataFrame:
         F.col("element_id").alias("id"), "lat", "lon")
 
 
-def node_positions(elements: DataFrame) -> DataFrame:
-    """One position per node id: the copy from the greatest response."""
-    nodes = elements.where(F.col("element_type") == "node").select(
-        F.col("element_id").alias("id"), "response_id", "lat", "lon")
-    return keep_greatest(nodes, ["id"], order=["response_id"]).select("id", "lat", "lon")
-
-
 def estimated_speed(maxspeed, highway):
     number = first_digit_run(maxspeed).try_cast("double")
     expr = F.when(number.isNotNull(), number)
@@ -105,6 +100,17 @@ def main_road_extract(elements: DataFrame, classes: Sequence[str] = MAIN_ROAD_CL
     return ways.select(*columns).unionByName(nodes.select(*columns))
 
 
+def response_elements(messages: DataFrame) -> DataFrame:
+    """One row per element of raw responses: ``msg_key`` is the response id, ``msg_value`` its JSON object.
+
+    Repeated elements stay. A value that is no JSON object, or has no ``elements``, gives no rows.
+    """
+    parsed = decode_messages(messages, OSM_RESPONSE)
+    return parsed.select(F.col("msg_key").try_cast("long").alias("response_id"), F.explode("_data.elements").alias("e")).select(
+        "response_id", F.col("e.type").alias("element_type"), F.col("e.id").alias("element_id"), "e.lat", "e.lon",
+        "e.nodes", "e.tags")
+
+
 def response_element_counts(elements: DataFrame) -> DataFrame:
     """Elements, nodes and ways per response."""
     return elements.groupBy("response_id").agg(

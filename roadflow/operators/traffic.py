@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions.factors import congestion_level, traffic_factor
 from roadflow.functions.numbers import round_half_even
 from roadflow.functions.text import road_key
 from roadflow.operators.dedup import keep_greatest
+from roadflow.operators.nearest import nearest_nodes
 from roadflow.operators.speeds import exact_mean
 from roadflow.schemas import TRAFFIC_MESSAGE
+from roadflow.session import stage
 from roadflow.sources.messages import decode_messages
 
 TRAFFIC_KEY = ["station_id", "measurement_time", "road_name", "direction"]
@@ -70,6 +72,42 @@ def traffic_by_road(traffic: DataFrame) -> DataFrame:
     return out
 
 
+def hourly_flow() -> Column:
+    """Vehicles per hour; NULL without a count or a period above 0."""
+    return F.when(F.col("period_minutes") > 0, F.col("vehicle_count") * F.lit(60.0) / F.col("period_minutes"))
+
+
+def road_hours(traffic: DataFrame) -> DataFrame:
+    """Flow, speed and traffic factor per traffic-profile road key and hour of day."""
+    return (traffic.where(F.col("measurement_time").isNotNull() & F.col("road_name").isNotNull())
+            .groupBy(road_key(F.col("road_name"), "traffic").alias("road_key"), F.hour("measurement_time").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("records"), F.avg(hourly_flow()).alias("flow_mean"),
+                 F.max(hourly_flow()).alias("flow_max"), F.avg("avg_speed_kmh").alias("speed_mean"),
+                 F.avg("traffic_factor").alias("traffic_factor_mean")))
+
+
+def by_weather(traffic: DataFrame, weather: DataFrame) -> DataFrame:
+    """Records, mean speed and mean flow per weather factor at the nearest forecast position and hour.
+
+    The factor is NULL where a record has no position or time, or its nearest position no such hour.
+    Records are summed per position and hour first, so busy stations are small in the joins.
+    """
+    time = F.col("measurement_time")
+    hour = time - F.make_dt_interval(mins=F.minute(time), secs=F.extract(F.lit("SECOND"), time))
+    sums = stage(traffic.groupBy("lat", "lon", hour.alias("time")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum("avg_speed_kmh").alias("speed"), F.count("avg_speed_kmh").alias("speeds"),
+        F.sum(hourly_flow()).alias("flow"), F.count(hourly_flow()).alias("flows")), "traffic_hours")
+    hours = stage(weather.groupBy("lat", "lon", "time").agg(F.max("weather_factor").alias("weather_factor")), "weather_hours")
+    place = F.struct("lat", "lon")
+    nearest = nearest_nodes(sums.select(place.alias("pid"), "lat", "lon").distinct(),
+                            hours.select(place.alias("id"), "lat", "lon").distinct())
+    joined = sums.join(nearest.select("pid.*", "node"), ["lat", "lon"], "left").join(
+        hours.select(place.alias("node"), "time", "weather_factor"), ["node", "time"], "left")
+    return joined.groupBy("weather_factor").agg(
+        F.sum("records").alias("records"), F.try_divide(F.sum("speed"), F.sum("speeds")).alias("speed_mean"),
+        F.try_divide(F.sum("flow"), F.sum("flows")).alias("flow_mean"))
+
+
 def most_congested(rollup: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` roads with the worst, then mean, traffic factor; ranked 1..k."""
     order = [F.col("traffic_factor_max").desc_nulls_last(), F.col("traffic_factor_mean").desc_nulls_last(),

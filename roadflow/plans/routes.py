@@ -9,11 +9,12 @@ from roadflow.operators import costs, graph, routing
 from roadflow.operators import traffic as traffic_ops
 from roadflow.operators import weather as weather_ops
 from roadflow.operators import speeds as speed_ops
+from roadflow.operators.nearest import nearest_edges
 from roadflow.plans import speeds as speed_plans
 from roadflow.plans import traffic as traffic_plans
 from roadflow.plans import weather as weather_plans
 from roadflow.session import job_folder, stage
-from roadflow.sources.files import write_csv
+from roadflow.sources.files import write_sorted_csv
 from roadflow.sources.tables import read_table
 
 
@@ -66,8 +67,7 @@ def edge_name_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def costed_edges(edges: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
     traffic_lookup, speed_lookup, weather = road_lookups(spark, tables_dir)
-    matches = costs.edge_name_matching(edges, traffic_lookup, speed_lookup)
-    return costs.edge_costs(edges, matches, weather)
+    return costs.edge_costs(costs.matched_edges(edges, traffic_lookup, speed_lookup), weather)
 
 
 def edge_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,15 +130,12 @@ def compare_routes(spark: SparkSession, tables_dir: str, simplified: bool = Fals
     paths = routing.shortest_paths(snapped, g["cheapest"], cells=g["cells"])
     paths.write.mode("overwrite").parquet(folder + "/paths")
     paths = spark.read.parquet(folder + "/paths")
-    hops = routing.route_hops(paths, g["cheapest"], g["costed"])
-    summary = routing.route_summary(paths, hops)
-    edges = routing.route_edges(hops)
-    write_csv(summary, folder + "/route_summary", order_by=["route_name", "weight"])
-    write_csv(edges, folder + "/route_edges", order_by=["route_name", "variant", "edge_order"])
-    summary.write.mode("overwrite").parquet(folder + "/summary_table")
-    edges.write.mode("overwrite").parquet(folder + "/edges_table")
-    return {"paths": paths, "summary": spark.read.parquet(folder + "/summary_table"),
-            "edges": spark.read.parquet(folder + "/edges_table"), "snapped": snapped, "folder": folder}
+    hops = stage(routing.route_hops(paths, g["cheapest"], g["costed"]), "route_hops")
+    summary = stage(routing.route_summary(paths, hops), "route_summary")
+    edges = stage(routing.route_edges(hops), "route_edges")
+    write_sorted_csv(summary, folder + "/route_summary", ["route_name", "weight"])
+    write_sorted_csv(edges, folder + "/route_edges", ["route_name", "variant", "edge_order"])
+    return {"paths": paths, "hops": hops, "summary": summary, "edges": edges, "snapped": snapped, "folder": folder}
 
 
 def shortest_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,6 +156,28 @@ def route_comparison_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_routes(spark, tables_dir)["edges"]
 
 
+def route_variant_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each route variant of every request is the least of the three on its own measure."""
+    routes = compare_routes(spark, tables_dir)
+    return routing.variant_check(routes["paths"], routes["hops"])
+
+
+def station_edge_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The road edge nearest to every position of a traffic station or speed survey, whatever its street name."""
+    def positions(rows, kind):
+        return rows.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)).select(
+            F.lit(kind).alias("kind"), "station_id", "lat", "lon").distinct()
+
+    points = stage(positions(traffic_plans.traffic_dedup(spark, tables_dir), "traffic").unionByName(
+        positions(speed_plans.report_headers(spark, tables_dir), "speed")), "stations")
+    spots = points.select("lat", "lon").distinct().select(F.struct("lat", "lon").alias("pid"), "lat", "lon")
+    edges = stage(largest_component(spark, tables_dir), "component_edges")
+    found = nearest_edges(spots, edges, graph.node_positions(_elements(spark, tables_dir))).select(
+        "pid.*", "u", "v", "key", "distance_m")
+    return points.join(found, ["lat", "lon"], "left").select(
+        "kind", "station_id", "lat", "lon", "u", "v", "key", "distance_m")
+
+
 def simplified_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routing-graph edges with pass-through nodes contracted into junction-to-junction edges."""
     from roadflow.operators.simplify import simplify_graph

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadflow.operators import traffic as ops
+from roadflow.plans import weather
 from roadflow.schemas import TRAFFIC_BY_ROAD
 from roadflow.session import job_folder
 from roadflow.sources.files import read_csv, write_csv
@@ -55,3 +56,13 @@ def traffic_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic factor per route-profile road key for edge costing."""
     dedup = traffic_dedup(spark, tables_dir)
     return ops.traffic_lookup(ops.traffic_by_road(dedup), dedup)
+
+
+def road_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each road is busy: flow, speed and traffic factor per hour of day."""
+    return ops.road_hours(traffic_dedup(spark, tables_dir))
+
+
+def traffic_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed and flow under each weather factor, to calibrate the factor."""
+    return ops.by_weather(traffic_dedup(spark, tables_dir), weather.weather_dedup(spark, tables_dir))

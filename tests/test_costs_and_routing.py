@@ -8,7 +8,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from roadflow.functions.geo import EARTH_RADIUS_M
-from roadflow.operators import costs, graph, routing
+from roadflow.operators import costs, graph, nearest, routing
 
 EDGES = "u long, v long, key int, name array<string>, highway array<string>, length double, speed_kph double, travel_time double"
 LOOKUP = "road_key string, value double, ord string"
@@ -30,7 +30,7 @@ def _fixture_costs(spark):
     tl = spark.createDataFrame([("aleje główna", 1.4, "aleje główna"), ("leśna", 1.0, "leśna")], LOOKUP)
     sl = spark.createDataFrame([("aleje główna", 50.0, "Aleje Główna"), ("polna", 10.0, "Polna")], LOOKUP)
     weather = spark.createDataFrame([(1.1,)], "weather_factor double")
-    return costs.edge_costs(edges, costs.edge_name_matching(edges, tl, sl), weather)
+    return costs.edge_costs(costs.matched_edges(edges, tl, sl), weather)
 
 
 def test_edge_costs_reach_all_sources(spark):
@@ -153,7 +153,7 @@ def test_snapping_equals_brute_force(spark):
     points.append(("far", 53.0, 22.0))
     nd = spark.createDataFrame(nodes, "id long, lat double, lon double")
     pt = spark.createDataFrame(points, "pid string, lat double, lon double")
-    got = {r.pid: r.node for r in routing.snap_points(pt, nd).collect()}
+    got = {r.pid: r.node for r in nearest.nearest_nodes(pt, nd).collect()}
     for pid, lat, lon in points:
         want = min(nodes, key=lambda n: (_hav((lat, lon), (n[1], n[2])), n[0]))[0]
         assert got[pid] == want

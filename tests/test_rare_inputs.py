@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from roadflow.operators import meters, reports, routing, simplify, traffic
+from roadflow.operators import meters, nearest, reports, routing, simplify, traffic
 from roadflow.plans import ingest, weather
 from roadflow.session import shared_root
 from roadflow.sources.files import read_csv, write_csv
@@ -48,7 +48,7 @@ def test_far_points_snap_and_the_meridian_is_no_border(spark):
     nodes = spark.createDataFrame([(1, 40.0, -80.0), (2, 40.1, -80.1), (3, 10.0, -179.999)], "id long, lat double, lon double")
     points = spark.createDataFrame([("far", 40.0, 100.0), ("across", 10.0, 179.999), ("near", 40.09, -80.1)],
                                    "pid string, lat double, lon double")
-    assert {r["pid"]: r["node"] for r in routing.snap_points(points, nodes).collect()} == {"far": 3, "across": 3, "near": 2}
+    assert {r["pid"]: r["node"] for r in nearest.nearest_nodes(points, nodes).collect()} == {"far": 3, "across": 3, "near": 2}
 
 
 def test_csv_keeps_blanks_nulls_and_line_breaks(spark, tmp_path):
