@@ -88,7 +88,8 @@ def _dijkstra(adj, src):
 def test_shortest_paths_equal_dijkstra(spark, seed):
     rnd = random.Random(seed)
     n = rnd.randint(2, 9)
-    rows = [("w", rnd.randrange(n), rnd.randrange(n), float(rnd.randint(0, 5))) for _ in range(rnd.randint(1, 25))]
+    # Tenths, whose sums round differently by order, and zeros.
+    rows = [("w", rnd.randrange(n), rnd.randrange(n), rnd.randint(0, 50) / 10) for _ in range(rnd.randint(1, 25))]
     weighted = spark.createDataFrame(rows, "weight string, u long, v long, value double") \
         .groupBy("weight", "u", "v").agg(F.min("value").alias("value"))
     pairs = [(f"r{i}", rnd.randrange(n), rnd.randrange(n)) for i in range(4)]
