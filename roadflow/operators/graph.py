@@ -13,7 +13,7 @@ from roadflow.functions.geo import box_around, haversine_m
 from roadflow.functions.numbers import round_half_even
 from roadflow.operators.dedup import keep_greatest
 from roadflow.operators.osm import ONEWAY_TRUE, tag
-from roadflow.session import shared_root
+from roadflow.session import shared_root, stage
 
 # Highway classes that are not public car roads (matched as substrings of the tag).
 EXCLUDED_HIGHWAY = ["abandoned", "bridleway", "bus_guideway", "construction", "corridor", "cycleway",
@@ -114,39 +114,28 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 def component_labels(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(node, label)``: the smallest node id of each weakly connected component.
 
-    Alternates the large-star and small-star steps of Kiveris et al. until the
-    star edges stop changing; every round is checkpointed, and the driver only
-    reads one count per round to test for convergence.
+    Links ``(a, b)`` lead from a node to a smaller one. Each round first moves their ends ``b`` to the
+    smallest neighbour of ``b``, then ties all smaller neighbours of ``a`` to the smallest of them, until
+    every node has one link and that leads to a root. Roots have no smaller neighbour, so the root of a
+    giant component, to which most links lead, has no partner in the join. The stored side of the
+    join lets adaptive execution split that key.
     """
-    und = edges.where(F.col("u") != F.col("v")).select(
-        F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).distinct()
-    star = _checkpoint(und)
+    links = stage(edges.where(F.col("u") != F.col("v")).select(
+        F.greatest("u", "v").alias("a"), F.least("u", "v").alias("b")).distinct(), "links")
     for _ in range(max_rounds):
-        sym = star.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
-            star.select(F.col("b").alias("x"), F.col("a").alias("y")))
-        mins = sym.groupBy("x").agg(F.min("y").alias("my")).select(
-            "x", F.least("my", "x").alias("m"))
-        large = (sym.join(mins, "x").where(F.col("y") > F.col("x"))
-                 .select(F.col("y").alias("a"), F.col("m").alias("b")).distinct())
-        mins2 = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(mins2, "a").select(F.col("b").alias("p"), F.col("m").alias("q")).unionByName(
-            mins2.select(F.col("a").alias("p"), F.col("m").alias("q")))
-        small = small.where(F.col("p") != F.col("q")).select(
-            F.greatest("p", "q").alias("a"), F.least("p", "q").alias("b")).distinct()
-        small = _checkpoint(small)
-        changed = small.join(star, ["a", "b"], "left_anti").limit(1).count() + \
-            star.join(small, ["a", "b"], "left_anti").limit(1).count()
-        star = small
-        if changed == 0:
+        least = stage(links.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n")), "least")
+        up = least.select(F.col("a").alias("b"), "m")
+        if least.where("n > 1").isEmpty() and links.select("b").distinct().join(up, "b", "left_semi").isEmpty():
             break
+        moved = links.join(up, "b", "left").select("a", F.coalesce("m", "b").alias("b")).distinct()
+        smallest = F.min("b").over(Window.partitionBy("a"))
+        links = stage(moved.withColumn("m", smallest).select(
+            F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b")).distinct(), "links")
     else:
         raise RuntimeError("connected components did not converge")
-    labels = star.groupBy("a").agg(F.min("b").alias("label")).select(F.col("a").alias("node"), "label")
-    roots = star.select(F.col("b").alias("node")).distinct().join(labels, "node", "left_anti").withColumn(
-        "label", F.col("node"))
     everyone = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
-    known = labels.unionByName(roots)
-    return everyone.join(known, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
+    return everyone.join(links.select(F.col("a").alias("node"), F.col("b").alias("label")), "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label"))
 
 
 def largest_component(edges: DataFrame) -> DataFrame:
