@@ -25,7 +25,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
 SENSITIVE = re.compile(r"password|passwd|secret|token|api_?key|credential|bearer|private_?key|signature", CASELESS)
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+LEAST_LENGTH = 16
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST_LENGTH)
+LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 #: Texts without a match of this hold neither a known form nor a sensitive word.
 WORTH_READING = "(?i)password|passwd|secret|token|api_?key|credential|bearer|private_?key|signature|AKIA|[0-9a-f]{24}"
 KINDS = ("assign", "access", "hex", "novel")
@@ -59,12 +61,14 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text) if m.end() - m.start() >= 24]
     seen = 0
     for word in SENSITIVE.finditer(text):
-        # A string that begins within REACH of the word is read to its end.
-        at = max(seen, word.end())
-        while (m := CANDIDATE.search(text, at)) and m.start() <= word.end() + REACH:
-            at = seen = m.end()
-            if novelty(text[max(0, m.start() - CONTEXT):m.start()], m[0]) >= NOVELTY:
-                found.append((m.start(), 3, m.end()))
+        # A string that begins within REACH of the word is read to its end, and only once.
+        limit = word.end() + REACH + LEAST_LENGTH
+        while near := CANDIDATE.search(text, max(seen, word.end()), limit):
+            start, seen = CANDIDATE.match(text, near.start()).span()
+            string = text[start:seen]
+            mixed = LETTER.search(string) and DIGIT.search(string)
+            if mixed and novelty(text[max(0, start - CONTEXT):start], string) >= NOVELTY:
+                found.append((start, 3, seen))
     return sorted(found)
 
 
