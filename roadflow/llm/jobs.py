@@ -85,7 +85,8 @@ def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without its repeated passages of 35 words."""
-    return passages.remove_repeated(_documents(spark, tables_dir))
+    return passages.remove_repeated(_documents(spark, tables_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:

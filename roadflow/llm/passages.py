@@ -7,8 +7,6 @@ often a window occurs. Only windows whose estimate is two or more are then group
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -44,8 +42,7 @@ class _Windows:
 def remove_repeated(docs: DataFrame, window: int = WINDOW, sketch_rows: int = SKETCH_ROWS) -> DataFrame:
     """Every row of ``docs`` without the words that a repeated window covers.
 
-    ``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (the other words joined by a space) as its SHA-256
-    ``kept_sha256``. A window is ``window`` consecutive words of one row whose sequence also begins anywhere
+    ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the other words joined by a space. A window is ``window`` consecutive words of one row whose sequence also begins anywhere
     else, the same row included. A NULL text has no words; NULL and repeated ids are returned row by row;
     other columns are ignored; an empty table gives an empty result.
     """
@@ -74,10 +71,10 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW, sketch_rows: int = SK
         texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(kept), own.words.filter(pa.array(~gone))), " ")
         return pa.table({"doc_id": part["doc_id"], "n_words": np.diff(own.bounds),
                          "n_removed": per_text(gone, own.bounds),
-                         "kept_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in texts.to_pylist()]})
+                         "kept": texts})
 
     by_block = blocks.groupBy("block")
     counted = repeated(by_block.applyInArrow(count, SENT), np.uint32)
     grouped = repeated(by_block.cogroup(counted.groupBy("block")).applyInArrow(group, SENT), np.uint64)
     return by_block.cogroup(grouped.groupBy("block")).applyInArrow(
-        remove, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+        remove, "doc_id long, n_words long, n_removed long, kept string")

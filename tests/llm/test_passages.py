@@ -1,4 +1,3 @@
-import hashlib
 import re
 from collections import Counter
 
@@ -12,7 +11,7 @@ def plain(texts, window):
     for w in split:
         gone = {k + d for k in range(len(w) - window + 1) if seen[tuple(w[k:k + window])] > 1 for d in range(window)}
         kept = " ".join(x for k, x in enumerate(w) if k not in gone)
-        yield len(w), len(gone), hashlib.sha256(kept.encode()).hexdigest()
+        yield len(w), len(gone), kept
 
 
 def test_repeated_windows_are_removed(spark, monkeypatch):
