@@ -91,4 +91,5 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without strings of 50 bytes that a document with a smaller id has."""
-    return suffixes.remove_repeated(_documents(spark, tables_dir))
+    return suffixes.remove_repeated(_documents(spark, tables_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -14,8 +14,6 @@ settled before, and a block of documents sends equal surroundings once, for its
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -137,7 +135,8 @@ def _whole_groups(batches, column: str, rows: int):
 def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Every row of ``docs`` without the bytes that strings known from smaller ids cover.
 
-    ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept_sha256`` of the other bytes.
+    ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the other bytes.
+    These are binary, as a cut may split a character.
     A byte goes if it lies in a string of ``length`` bytes (at most 100) that also begins in a row with a
     smaller ``doc_id``. A NULL text counts as empty; a row without an id neither removes nor loses bytes;
     rows that share an id do not remove from each other; other columns are ignored; an empty table gives
@@ -155,7 +154,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     settled = marked.where("settled").select(
         "doc_id", F.col("bytes").cast("long").alias("n_bytes"), F.when(gone, F.col("bytes")).otherwise(0).cast("long").alias(
             "n_removed"), gone.cast("long").alias("n_spans"),
-        F.sha2(F.when(gone, F.lit("")).otherwise(F.col("text")).cast("binary"), 256).alias("kept_sha256"))
+        F.when(gone, F.lit("")).otherwise(F.col("text")).cast("binary").alias("kept"))
 
     blocks, slices = store_blocks(marked.where("not settled").select("doc_id", "text"), BLOCK_BYTES)
     sketch = Sketch(slices, 1)
@@ -206,10 +205,10 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         begins[1:] &= ~gone[:-1]
         inner = own.bounds[:-1][np.diff(own.bounds) > 0]
         begins[inner] = gone[inner]
-        kept = [hashlib.sha256(own.data[a:b][~gone[a:b]].tobytes()).hexdigest()
-                for a, b in zip(own.bounds[:-1].tolist(), own.bounds[1:].tolist())]
+        left = per_text(~gone, own.bounds)
+        kept = _strings(own.data[~gone], np.cumsum(left) - left, left)
         return pa.table({"doc_id": ids, "n_bytes": np.diff(own.bounds), "n_removed": per_text(gone, own.bounds),
-                         "n_spans": per_text(begins, own.bounds), "kept_sha256": kept})
+                         "n_spans": per_text(begins, own.bounds), "kept": kept})
 
     by_block = blocks.groupBy("block")
     counted = repeated(by_block.applyInArrow(count, SENT), np.uint32)
@@ -217,5 +216,5 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     induced = tuples.repartition("anchor").sortWithinPartitions("anchor", "after").mapInArrow(
         sort, "block long, around long, doc_id long, found long")
     removed = by_block.cogroup(induced.groupBy("block")).applyInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return removed.unionByName(settled)

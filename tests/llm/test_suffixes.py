@@ -1,5 +1,3 @@
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 
@@ -20,7 +18,7 @@ def plain(ids, texts, length):
             if i is not None and least[d[k:k + length]] < i:
                 gone[k:k + length] = 1
         kept = bytes(c for c, g in zip(d, gone) if not g)
-        yield i, len(d), int(gone.sum()), int((np.diff(gone, prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest()
+        yield i, len(d), int(gone.sum()), int((np.diff(gone, prepend=0) == 1).sum()), kept
 
 
 def test_known_strings_are_removed(spark, monkeypatch):
@@ -35,7 +33,7 @@ def test_known_strings_are_removed(spark, monkeypatch):
         shared[40:100] + shared[:60]]
     ids = [(k * 7) % 101 for k in range(len(texts))]
     ids[4], ids[20], ids[21], ids[-1] = None, None, ids[22], ids[-2]
-    got = [tuple(r) for r in suffixes.remove_repeated(documents(spark, texts, ids)).collect()]
+    got = [(*r[:-1], bytes(r[-1])) for r in suffixes.remove_repeated(documents(spark, texts, ids)).collect()]
     assert sorted(got, key=str) == sorted(plain(ids, texts, 50), key=str)
 
 
