@@ -37,7 +37,9 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pieces of all documents with their places in training sequences."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(_documents(spark, tables_dir), tokenizer)
+    return packing.pack_documents(_documents(spark, tables_dir), tokenizer).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+        "sequence_length", "step_id")
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,14 +7,12 @@ last one is cut at the sequence's end. What remains when no document is left is
 two, so no sequence holds padding. Sequences of each size are dealt evenly over steps of about
 ``STEP_TOKENS`` tokens, so steps cost the same.
 
-Each task packs what it reads, in pieces of bounded size. Nothing is shuffled, and the token ids
-never leave the task that made them.
+Each task packs what it reads, in pieces of bounded size. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import os
-import zlib
 from collections import deque
 from functools import cache
 
@@ -155,13 +153,13 @@ def steps(sizes: np.ndarray, step_tokens: int = STEP_TOKENS) -> np.ndarray:
 def pack_documents(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIERS) -> DataFrame:
     """One row for each piece of a document, with its place in a sequence.
 
-    ``doc_id``, ``start``, ``length``, ``ids_crc32`` (of the piece's ids as little-endian 32-bit
+    ``doc_id``, ``start``, ``length``, ``ids`` (the piece's token ids as little-endian 32-bit
     numbers), ``doc_tokens``, ``sequence_id``, ``offset``, ``sequence_length`` and ``step_id``.
     ``tokenizer`` is the path of a tokenizer file that every executor has. A NULL or empty text is
     one end id; NULL and repeated ids are packed row by row; other columns are ignored; an empty
-    table gives an empty result.
+    table gives an empty result. A sequence is the ids of its pieces in the order of ``offset``.
     """
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "sequence_length",
+    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "sequence_length",
              "step_id"]
 
     def run(batches):
@@ -170,20 +168,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIE
             table = TokenTable(filled(batch.column("text")), tokenizer)
             placed, sizes = pack(table.lengths.tolist(), tiers)
             placed.sort()
-            sums, last, ids = [], -1, None
+            cut, last, ids = [], -1, None
             for doc, start, length, _, _ in placed:
                 if doc != last:
                     last, ids = doc, table[doc]
-                sums.append(zlib.crc32(ids[start:start + length].tobytes()))
+                cut.append(ids[start:start + length].tobytes())
             doc, start, length, own, offset = np.array(placed, np.int64).T
             sizes = np.array(sizes, np.int64)
             of = steps(sizes)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(doc)), *map(pa.array, (
-                    start, length, np.array(sums, np.int64), table.lengths[doc], sequence + own, offset, sizes[own],
+                    start, length, pa.array(cut, pa.binary()), table.lengths[doc], sequence + own, offset, sizes[own],
                     step + of[own]))], names)
             sequence += len(sizes)
             step += int(of.max()) + 1
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
-                       ).mapInArrow(run, ", ".join(f"{n} long" for n in names))
+                       ).mapInArrow(run, ", ".join(f"{n} {'binary' if n == 'ids' else 'long'}" for n in names))

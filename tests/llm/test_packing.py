@@ -1,5 +1,4 @@
 import os
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -23,7 +22,7 @@ def test_pieces_give_back_every_document(spark, tokenizer):
     documents_at, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         assert r["doc_tokens"] == len(ids[r["doc_id"]])
-        assert r["ids_crc32"] == zlib.crc32(ids[r["doc_id"]][r["start"]:r["start"] + r["length"]].tobytes())
+        assert bytes(r["ids"]) == ids[r["doc_id"]][r["start"]:r["start"] + r["length"]].tobytes()
         documents_at[r["doc_id"]].append((r["start"], r["length"]))
         sequences[r["sequence_id"]].append((r["offset"], r["length"], r["sequence_length"]))
     for doc, own in enumerate(ids):
