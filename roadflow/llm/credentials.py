@@ -2,14 +2,17 @@
 
 Known forms are found by pattern. Beyond them, a string of mixed characters that stands shortly
 after a word such as "password" or "bearer" is compressed twice with a zstandard dictionary of
-common identifiers: the surrounding text alone, and with the string behind it. Ordinary names and
-repeated values cost few further bytes; a random key costs nearly its own length and is reported.
+common identifiers: the text before it alone, without copies of the string, and with the string behind
+it. Ordinary names cost few further bytes; a random key costs nearly its own length and is reported.
+What is reported once in a text is reported wherever else it stands there.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +27,14 @@ CASELESS = re.ASCII | re.IGNORECASE
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", CASELESS)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-SENSITIVE = re.compile(r"password|passwd|secret|token|api_?key|credential|bearer|private_?key|signature", CASELESS)
+SENSITIVE = re.compile(r"password|passwd|secret|token|api[ _-]?key|credential|bearer|private[ _-]?key|signature", CASELESS)
 LEAST_LENGTH = 16
+#: Further lines of a key that is wrapped, the last one also if it is short.
+WRAPPED = re.compile(r"(?:\r?\n[A-Za-z0-9+/=]{40,})*(?:\r?\n[A-Za-z0-9+/=]+(?=\r?\n-----END))?")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST_LENGTH)
 LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 #: Texts without a match of this hold neither a known form nor a sensitive word.
-WORTH_READING = "(?i)password|passwd|secret|token|api_?key|credential|bearer|private_?key|signature|AKIA|[0-9a-f]{24}"
+WORTH_READING = "(?i)password|passwd|secret|token|api[ _-]?key|credential|bearer|private[ _-]?key|signature|AKIA|[0-9a-f]{24}"
 KINDS = ("assign", "access", "hex", "novel")
 REACH = 64
 CONTEXT = 256
@@ -54,9 +59,34 @@ def novelty(before: str, string: str) -> float:
     return (size(before + string) - size(before)) / len(string.encode())
 
 
+def _copies(text: str, secrets: set[str], found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Places of ``secrets`` outside the spans found; short ones count only where they stand by themselves."""
+    found = sorted(found)
+    starts, reach = [s for s, _, _ in found], list(accumulate((e for _, _, e in found), max))
+    heads: dict[int, dict[str, list[str]]] = {}
+    for secret in secrets:
+        head = secret[:LEAST_LENGTH]
+        heads.setdefault(len(head), {}).setdefault(head, []).append(secret)
+    out = []
+    for size, known in heads.items():
+        for start in [k for k in range(len(text) - size + 1) if text[k:k + size] in known]:
+            for secret in known[text[start:start + size]]:
+                end, before = start + len(secret), bisect_right(starts, start)
+                alone = not (text[max(0, start - 1):start].isalnum() or text[end:end + 1].isalnum())
+                if (alone or size == LEAST_LENGTH) and text.startswith(secret, start) and not (
+                        before and reach[before - 1] >= end):
+                    out.append((start, 3, end))
+    return out
+
+
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
-    """``(start, kind, end)`` in code points, sorted; ``kind`` is a place in ``KINDS``."""
-    found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    """``(start, kind, end)`` in code points, sorted; ``kind`` is a place in ``KINDS``.
+
+    Further copies of an assigned value are reported only if it has a digit; others may be ordinary words.
+    """
+    assigned = [m for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    found = [(m.start(), 0, m.end()) for m in assigned]
+    secrets = {s for m in assigned if len(s := m[2].rstrip(".")) >= 6 and DIGIT.search(s)}
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text) if m.end() - m.start() >= 24]
     seen = 0
@@ -67,9 +97,11 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
             start, seen = CANDIDATE.match(text, near.start()).span()
             string = text[start:seen]
             mixed = LETTER.search(string) and DIGIT.search(string)
-            if mixed and novelty(text[max(0, start - CONTEXT):start], string) >= NOVELTY:
+            if mixed and novelty(text[max(0, start - CONTEXT):start].replace(string, ""), string) >= NOVELTY:
+                seen = WRAPPED.match(text, seen).end()
                 found.append((start, 3, seen))
-    return sorted(found)
+                secrets.add(text[start:seen])
+    return sorted(found + _copies(text, secrets, found)) if secrets else sorted(found)
 
 
 def _spans(texts: pa.Array):
