@@ -54,9 +54,9 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``(node, component_id)``: the smallest ``id`` among the ``nodes(node, id)`` that links connect."""
+    """``(node, label, component_id)``: for each of ``nodes(node, id)`` the smallest node and ``id`` that links reach."""
     labels = components(links).withColumnRenamed("node", "_node")
     named = stage(nodes.join(labels, F.col("node") == F.col("_node"), "left").select(
         "node", F.coalesce("label", "node").alias("label"), "id"), "labelled")
     least = stage(named.groupBy("label").agg(F.min("id").alias("component_id")), "least")
-    return stage(named.join(least, "label").select("node", "component_id"), "components")
+    return stage(named.join(least, "label").select("node", "label", "component_id"), "components")

@@ -151,6 +151,15 @@ def _ends(groups: np.ndarray) -> np.ndarray:
     return np.searchsorted(groups, groups, "right")
 
 
+def _labelled(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """The result of ``link_documents`` with ``label``, the smallest fingerprint of each row's group."""
+    marked = stage(fingerprints(docs, shingle), "fingerprints")
+    each = stage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+                 .withColumnRenamed("fingerprint", "node"), "distinct")
+    final = smallest_ids(each, near_links(each.select(F.col("node").alias("fingerprint")), radius))
+    return marked.join(final, F.col("fingerprint") == F.col("node"))
+
+
 def link_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``doc_id``, ``text_hash``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
 
@@ -159,23 +168,19 @@ def link_documents(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int =
     are linked like any other. Repeated rows are returned as often as they occur; other columns are
     ignored; an empty table gives an empty result.
     """
-    marked = stage(fingerprints(docs, shingle), "fingerprints")
-    each = stage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-                 .withColumnRenamed("fingerprint", "node"), "distinct")
-    final = smallest_ids(each, near_links(each.select(F.col("node").alias("fingerprint")), radius))
-    return marked.join(final, F.col("fingerprint") == F.col("node")).select("doc_id", "text_hash", "fingerprint", "component_id")
+    return _labelled(docs, shingle, radius).select("doc_id", "text_hash", "fingerprint", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that with the smallest id.
 
-    Rows without any id in their group stay once for each text.
+    Of several texts with that id, or of a group without any id, the one with the smallest hash stays.
+    An id that stands for texts of several groups stays once in each.
     """
-    linked = stage(link_documents(docs, shingle, radius).where("doc_id <=> component_id")
-                   .groupBy("doc_id", "text_hash").agg(F.count("*").alias("n")), "kept")
-    # A repeated id can stand for several texts of one group; the text with the smallest hash stays.
-    first = linked.groupBy("doc_id").agg(F.min(F.struct("text_hash", "n")).alias("first")).where("doc_id is not null")
-    stays = stage(first.select("doc_id", "first.*").unionByName(linked.where("doc_id is null")), "staying").select(
+    linked = _labelled(docs, shingle, radius).where("doc_id <=> component_id").groupBy(
+        "label", "doc_id", "text_hash").agg(F.count("*").alias("n"))
+    first = linked.groupBy("label").agg(F.min(F.struct("text_hash", "doc_id", "n")).alias("first"))
+    stays = stage(first.select("first.*"), "staying").select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("n").alias("_n")).hint("merge")
     texts = docs.join(stays, docs["doc_id"].eqNullSafe(stays["_id"]) & (F.xxhash64(docs["text"]) == stays["_hash"]))
     once = texts.where("_n = 1").select(*(docs[c] for c in docs.columns))

@@ -67,6 +67,15 @@ def test_one_row_of_each_group_stays(spark):
     assert simhash.keep_one(docs.where("false")).count() == 0
 
 
+def test_groups_with_shared_or_missing_ids_keep_one_row_each(spark):
+    long = prose(1, 400)
+    near = [long, long + " end"]
+    assert (plain_fingerprint(near[0]) ^ plain_fingerprint(near[1])).bit_count() <= 2
+    docs = documents(spark, [prose(2, 90), prose(3, 90), *near], [5, 5, None, None])
+    kept = [(r["doc_id"], r["text"]) for r in simhash.keep_one(docs).collect()]
+    assert len(kept) == 3 and {(5, prose(2, 90)), (5, prose(3, 90))} < set(kept)
+
+
 def test_components_follow_long_chains(spark):
     chain = [(k, k + 1) for k in range(60)] + [(100, 103), (103, 101), (7, 7), (200, 200)]
     labels = {r["node"]: r["label"] for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
