@@ -3,12 +3,14 @@
 The automaton holds every run of words of all notices and phrases. A text is streamed through it word
 by word, which gives at each word the longest run of a notice that ends there. Long runs are chained
 where they follow each other in the text and in the same notice, and a notice is reported when its
-chain covers most of it. Words that no notice has only reset the automaton, so they are skipped.
+chain covers most of it and holds the words that tell it from similar ones. Of notices that overlap in
+the text, the one with the most words counts. Words that no notice has only reset the automaton, so they are skipped.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, insort
 from functools import cache
 
 import numpy as np
@@ -33,8 +35,30 @@ NOTICES = {
         General Public License as published by the Free Software Foundation""",
     "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted
         provided that the following conditions are met""",
-    "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "gpl-2": "This work is licensed under the GNU General Public License, version 2",
+    "lgpl": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation""",
+    "agpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+        Affero General Public License as published by the Free Software Foundation""",
 }
+#: Words that must stand together in a notice with this label, as similar notices differ in them.
+DISTINCT = {
+    "gpl-3": "GNU General Public License, version 3", "gpl-2": "GNU General Public License, version 2",
+    "gpl": "GNU General Public License", "lgpl": "GNU Lesser General Public License",
+    "agpl": "GNU Affero General Public License"}
+#: Names of the licences that differ in conditions and version only.
+COMMONS = {
+    "Attribution": "cc-by", "Attribution-ShareAlike": "cc-by-sa", "Attribution-NonCommercial": "cc-by-nc",
+    "Attribution-NoDerivatives": "cc-by-nd", "Attribution-NoDerivs": "cc-by-nd",
+    "Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa", "Attribution-NonCommercial-NoDerivatives": "cc-by-nc-nd",
+    "Attribution-NonCommercial-NoDerivs": "cc-by-nc-nd"}
+VERSIONS = ("4.0 International", "3.0 Unported", "2.5 Generic", "2.0 Generic", "1.0 Generic")
+#: Label, text and distinct words of every notice.
+KNOWN = [(label, text, DISTINCT.get(label, "")) for label, text in NOTICES.items()] + [
+    (label, f"This work is licensed under the GNU {name}General Public License", DISTINCT[label])
+    for label, name in (("gpl", ""), ("lgpl", "Lesser "), ("agpl", "Affero "))] + [
+    (label, f"This work is licensed under a Creative Commons {name} {version} License", f"{name} {version.split()[0]}")
+    for name, label in COMMONS.items() for version in VERSIONS]
 #: Lower-cases A-Z and turns every other ASCII character but letters and digits into a space.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 LEAST_RUN = 4
@@ -104,9 +128,11 @@ class SuffixAutomaton:
 class Notices:
     """The automaton of phrases and notices with its vocabulary and labels."""
 
-    def __init__(self, phrases: dict[str, str], notices: dict[str, str]):
-        texts = [re.findall("[0-9a-z]+", t.lower()) for t in (*phrases, *notices.values())]
-        self.labels, self.phrases = [*phrases.values(), *notices], len(phrases)
+    def __init__(self, phrases: dict[str, str], notices: list[tuple[str, str, str]]):
+        texts, distinct = ([re.findall("[0-9a-z]+", t.lower()) for t in (*phrases, *(n[k] for n in notices))] for k in (1, 2))
+        self.labels, self.phrases = [*phrases.values(), *(n[0] for n in notices)], len(phrases)
+        # Where the distinct words of each text begin and end in it.
+        self.distinct = [next((k, k + len(d)) for k in range(len(t)) if t[k:k + len(d)] == d) for t, d in zip(texts, distinct)]
         self.vocabulary = sorted({w for t in texts for w in t})
         number = {w: k for k, w in enumerate(self.vocabulary)}
         self.sizes, self.shortest = [len(t) for t in texts], min(LEAST_RUN, *map(len, texts))
@@ -135,23 +161,35 @@ class Notices:
                     places.append((start + k - self.sizes[t] + 1, self.labels[t]))
             before = (state, length)
 
-    def cover(self, runs: list[tuple[int, int, int, int]]) -> dict[str, float]:
-        """The largest share of each notice that a chain of runs covers."""
-        best, last, chain = {}, None, 0
+    def cover(self, runs: list[tuple[int, int, int, int]]) -> list[tuple[int, int, str, float]]:
+        """First and last word, label and covered share of the notices that chains of runs cover.
+
+        Of chains that overlap in the text, the one that covers the most words is returned.
+        """
+        chains, last = [], None
         for t, start, begin, length in sorted(runs):
-            follows = last and last[0] == t and start - last[1] <= MOST_GAP and begin + length > last[2]
-            chain = chain + min(length, begin + length - last[2]) if follows else length
+            if not (last and last[0] == t and start - last[1] <= MOST_GAP and begin + length > last[2]):
+                chains.append([t, start, 0, 0, False])
+                last = (t, start, begin)
+            chain = chains[-1]
+            chain[2], chain[3] = start + length - 1, chain[3] + min(length, begin + length - last[2])
+            chain[4] |= begin <= self.distinct[t][0] and self.distinct[t][1] <= begin + length
             last = (t, start + length, begin + length)
-            best[self.labels[t]] = max(best.get(self.labels[t], 0.0), min(1.0, chain / self.sizes[t]))
-        return best
+        found: list[tuple[int, int, str, float]] = []
+        for t, first, end, size, _ in sorted((c for c in chains if c[4] or self.distinct[c[0]][0] == self.distinct[c[0]][1]),
+                                             key=lambda c: (-c[3], self.sizes[c[0]], c[1])):
+            place = bisect_left(found, (end + 1,))
+            if not place or found[place - 1][1] < first:
+                insort(found, (first, end, self.labels[t], min(1.0, size / self.sizes[t])))
+        return found
 
 
 @cache
 def _known() -> Notices:
-    return Notices(PHRASES, NOTICES)
+    return Notices(PHRASES, KNOWN)
 
 
-def find_licences(texts: pa.Array) -> tuple[np.ndarray, dict[int, tuple[list, dict[str, float]]]]:
+def find_licences(texts: pa.Array) -> tuple[np.ndarray, dict[int, tuple[list, list]]]:
     """Words of each text, and for texts with a run of known words its phrase places and covered notices."""
     known = _known()
     found, bounds = words(translated(texts, PLAIN))
@@ -189,8 +227,8 @@ def scan(docs: DataFrame) -> DataFrame:
             places, labels, score = [[]] * len(counts), [[]] * len(counts), np.zeros(len(counts))
             for k, (own, cover) in found.items():
                 places[k] = [{"word": word, "label": label} for word, label in sorted(own)]
-                labels[k] = sorted({label for _, label in own} | {t for t, c in cover.items() if c >= LEAST_COVER})
-                score[k] = 1.0 if own else max(cover.values())
+                labels[k] = sorted({label for _, label in own} | {c[2] for c in cover if c[3] >= LEAST_COVER})
+                score[k] = 1.0 if own else max((c[3] for c in cover), default=0.0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts), pa.array(places, pa.list_(place)),
                  pa.array(labels, pa.list_(pa.string())), pa.array(score)],

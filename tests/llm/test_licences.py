@@ -28,6 +28,18 @@ def test_phrases_and_notices(spark):
     assert licences.scan(documents(spark, ["a"]).where("false")).collect() == []
 
 
+def test_similar_notices_are_told_apart(spark):
+    commons, gnu = "This work is licensed under a Creative Commons ", "This work is licensed under the GNU "
+    want = {commons + f"{name} 4.0 International License": label for name, label in licences.COMMONS.items()} | {
+        commons + "Attribution 3.0 United States License": "cc-by", gnu + "General Public License, version 2": "gpl-2",
+        gnu + "General Public License v3": "gpl", licences.NOTICES["lgpl"]: "lgpl", licences.NOTICES["agpl"]: "agpl",
+        licences.NOTICES["gpl"]: "gpl", gnu + "Lesser General Public License, version 3": "lgpl"}
+    texts = [f"{prose(1, 7)} {t} {prose(2, 30)} {licences.NOTICES['mit']}" for t in want]
+    got = {r["doc_id"]: r for r in licences.scan(documents(spark, texts)).collect()}
+    for k, (text, label) in enumerate(want.items()):
+        assert got[k]["labels"] == sorted([label, "mit"])
+
+
 def test_matching_statistics_are_the_longest_runs():
     texts = [[0, 1, 0, 2, 1, 0], [2, 1, 1, 0, 2], [1, 0, 2, 1, 0, 1]]
     runs = {tuple(t[a:b]) for t in texts for a in range(len(t)) for b in range(a + 1, len(t) + 1)}
