@@ -214,25 +214,31 @@ def find_licences(texts: pa.Array) -> tuple[np.ndarray, dict[int, tuple[list, li
 def scan(docs: DataFrame) -> DataFrame:
     """Licence phrases and notices of every row of ``docs``.
 
-    ``doc_id``, ``n_words``, ``places`` (start word and label of each phrase), ``labels`` (of phrases and of
-    notices covered by at least ``LEAST_COVER``) and ``score``, the largest covered share, 1 for a phrase.
+    ``doc_id``, ``n_words``, ``places`` (start word and label of each phrase), ``notices`` (first and last
+    word, label and covered share of each notice covered by at least ``LEAST_COVER``), ``labels`` of both and
+    ``score``, the largest covered share, 1 for a phrase.
     A NULL or empty text has none; NULL and repeated ids are returned row by row; other columns are
     ignored; an empty table gives an empty result.
     """
     place = pa.struct([("word", pa.int64()), ("label", pa.string())])
+    notice = pa.struct([("first", pa.int64()), ("last", pa.int64()), ("label", pa.string()), ("share", pa.float64())])
 
     def run(batches):
         for batch in pieces(batches):
             counts, found = find_licences(filled(batch.column("text")))
-            places, labels, score = [[]] * len(counts), [[]] * len(counts), np.zeros(len(counts))
+            places, notices, labels = ([[]] * len(counts) for _ in range(3))
+            score = np.zeros(len(counts))
             for k, (own, cover) in found.items():
                 places[k] = [{"word": word, "label": label} for word, label in sorted(own)]
-                labels[k] = sorted({label for _, label in own} | {c[2] for c in cover if c[3] >= LEAST_COVER})
+                notices[k] = [dict(zip(("first", "last", "label", "share"), c)) for c in cover if c[3] >= LEAST_COVER]
+                labels[k] = sorted({p["label"] for p in places[k] + notices[k]})
                 score[k] = 1.0 if own else max((c[3] for c in cover), default=0.0)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(counts), pa.array(places, pa.list_(place)),
+                 pa.array(notices, pa.list_(notice)),
                  pa.array(labels, pa.list_(pa.string())), pa.array(score)],
-                ["doc_id", "n_words", "places", "labels", "score"])
+                ["doc_id", "n_words", "places", "notices", "labels", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        run, "doc_id long, n_words long, places array<struct<word: long, label: string>>, labels array<string>, score double")
+        run, "doc_id long, n_words long, places array<struct<word: long, label: string>>, "
+             "notices array<struct<first: long, last: long, label: string, share: double>>, labels array<string>, score double")

@@ -28,7 +28,7 @@ def test_phrases_and_notices(spark):
     assert licences.scan(documents(spark, ["a"]).where("false")).collect() == []
 
 
-def test_similar_notices_are_told_apart(spark):
+def test_similar_notices_are_told_apart_and_placed(spark):
     commons, gnu = "This work is licensed under a Creative Commons ", "This work is licensed under the GNU "
     want = {commons + f"{name} 4.0 International License": label for name, label in licences.COMMONS.items()} | {
         commons + "Attribution 3.0 United States License": "cc-by", gnu + "General Public License, version 2": "gpl-2",
@@ -37,7 +37,10 @@ def test_similar_notices_are_told_apart(spark):
     texts = [f"{prose(1, 7)} {t} {prose(2, 30)} {licences.NOTICES['mit']}" for t in want]
     got = {r["doc_id"]: r for r in licences.scan(documents(spark, texts)).collect()}
     for k, (text, label) in enumerate(want.items()):
-        assert got[k]["labels"] == sorted([label, "mit"])
+        first, second = got[k]["notices"]
+        assert (first["first"], first["label"], second["label"]) == (7, label, "mit")
+        assert 7 + plain(text)[0] - 4 <= first["last"] < 7 + plain(text)[0]
+        assert second["last"] == got[k]["n_words"] - 1 and got[k]["labels"] == sorted([label, "mit"])
 
 
 def test_matching_statistics_are_the_longest_runs():
