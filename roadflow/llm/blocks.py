@@ -34,7 +34,10 @@ def store_blocks(docs: DataFrame, block_bytes: int | None = None) -> tuple[DataF
      .withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(-(-size // (block_bytes or BLOCK_BYTES)))))
      .repartition(buckets, "block").write.bucketBy(buckets, "block")
      .option("path", f"{job_folder(docs.sparkSession, 'blocks')}/table").saveAsTable(name))
-    return docs.sparkSession.table(name), -(-size // SLICE_BYTES)
+    stored = docs.sparkSession.table(name)
+    # Only the catalog's entry goes; the files stay for the plans that read them.
+    docs.sparkSession.sql(f"DROP TABLE {name}")
+    return stored, -(-size // SLICE_BYTES)
 
 
 @cache
