@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.llm import credentials, licences, mixing, neighbours, packing, passages, quality, sharding, simhash, suffixes
+from roadflow.llm import credentials, licences, mixing, neighbours, packing, passages, quality, scoring, sharding, simhash, suffixes
 from roadflow.session import show_package
 
 
@@ -95,3 +95,13 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without strings of 50 bytes that a document with a smaller id has."""
     return suffixes.remove_repeated(_documents(spark, tables_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probabilities of all documents by a language model that learned from nine tenths of them.
+
+    The other tenth, chosen by the checksum of its ids, is ``held_out``.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return scoring.score_texts(_documents(spark, tables_dir), ~held_out).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
