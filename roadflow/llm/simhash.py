@@ -27,6 +27,7 @@ SHINGLE_WORDS = 3
 RADIUS = 2
 TILE = 256
 ROWS_AT_ONCE = 1 << 15
+PIECE_BYTES = 1 << 20
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -47,18 +48,18 @@ def simhash(texts: pa.Array, shingle: int = SHINGLE_WORDS) -> np.ndarray:
     last = np.minimum(at + shingle, np.repeat(bounds[1:], n)) - 1
     cuts = map(slice, starts[at].tolist(), ends[last].tolist())
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(joined.__getitem__, cuts), repeat(42)), np.uint64, len(at))
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
     some = np.flatnonzero(n)
-    ones = np.add.reduceat(bits, first[some], axis=0, dtype=np.int32)
-    major = np.packbits(2 * ones > n[some, None], axis=1, bitorder="little")
-    out[some] = major.view(np.uint64).ravel()
+    # One bit at a time: all bits unpacked would take many times the text's memory.
+    for bit in range(64):
+        ones = np.add.reduceat(hashes >> np.uint64(bit) & np.uint64(1), first[some])
+        out[some] |= (2 * ones > n[some].astype(np.uint64)).astype(np.uint64) << np.uint64(bit)
     return out
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``fingerprint`` (the 64 bits as a signed long) of every row."""
     def run(batches):
-        for batch in pieces(batches):
+        for batch in pieces(batches, limit=PIECE_BYTES):
             found = simhash(filled(batch.column("text")), shingle).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), pa.array(found)],
                                              ["doc_id", "text_hash", "fingerprint"])
