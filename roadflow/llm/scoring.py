@@ -29,6 +29,11 @@ STRENGTH = 200.0
 #: Added to the count of every token, so that unknown ones have a probability.
 FLOOR = 0.1
 END = 0
+#: There are more distinct runs than tokens, so they go to so many times as many slices.
+LONGER_SLICES = 4
+#: Longer runs are known by so many bits of their hash, and one more for each doubling of the corpus: about
+#: one count in a million then includes that of another run. Single tokens keep all 64 bits.
+LONGER_BITS = 44
 SENT = "slice long, block long, keys binary, counts binary"
 TOTALS = "slice long, block long, totals binary, tokens long, distinct long"
 
@@ -73,8 +78,10 @@ class _Runs:
         single, longer = self.levels[0].hashes, np.concatenate([np.empty(0, np.uint64), *(x.hashes for x in self.levels[1:])])
         places = np.concatenate((np.argsort(single), self.width + np.argsort(longer)))
         hashes = np.concatenate((single, longer))[places]
-        home = ((hashes >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
+        parts = np.where(np.arange(len(hashes)) < self.width, slices, slices * LONGER_SLICES).astype(np.uint64)
+        home = ((hashes >> np.uint64(32)) * parts >> np.uint64(32)).astype(np.int64)
         home[:self.width] -= slices
+        hashes[self.width:] >>= np.uint64(max(0, 64 - LONGER_BITS - slices.bit_length()))
         return home, hashes, places
 
     def counts(self, learned: np.ndarray) -> np.ndarray:
@@ -83,20 +90,19 @@ class _Runs:
                                for level in self.levels])
 
 
-def _planes(keys: np.ndarray) -> bytes:
-    """Sorted numbers as steps between them, byte by byte: the upper bytes are mostly zero and compress."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _planes(numbers: np.ndarray) -> bytes:
+    """The numbers byte by byte: the upper bytes are mostly zero and compress."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _numbers(planes: bytes) -> np.ndarray:
-    """The sorted numbers that ``_planes`` wrote."""
-    steps = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
-    return np.cumsum(steps, dtype=np.uint64)
+    """The numbers that ``_planes`` wrote."""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def _add(rows: pa.Table) -> pa.Table:
     """Totals over all blocks for the runs of each block, in the block's order; the first row counts the slice."""
-    keys = [_numbers(k) for k in rows["keys"].to_pylist()]
+    keys = [np.cumsum(_numbers(k), dtype=np.uint64) for k in rows["keys"].to_pylist()]
     counts = np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"].to_pylist()])
     coded = pa.array(np.concatenate(keys)).dictionary_encode()
     at = coded.indices.to_numpy()
@@ -106,7 +112,7 @@ def _add(rows: pa.Table) -> pa.Table:
     tokens[0], distinct[0] = (totals.sum(), (totals > 0).sum()) if single else (0, 0)
     cuts = np.cumsum([len(k) for k in keys])[:-1]
     return pa.table({"slice": rows["slice"], "block": rows["block"],
-                     "totals": pa.array([totals[own].tobytes() for own in np.split(at, cuts)], pa.binary()),
+                     "totals": pa.array([_planes(totals[own]) for own in np.split(at, cuts)], pa.binary()),
                      "tokens": tokens, "distinct": distinct})
 
 
@@ -170,7 +176,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, strength: fl
         counts = runs.counts(learned)[places].astype(np.uint32)
         own, first = np.unique(home, return_index=True)
         return pa.table({"slice": own, "block": np.full(len(own), part["block"][0].as_py()),
-                         "keys": pa.array([_planes(k) for k in np.split(hashes, first[1:])], pa.binary()),
+                         "keys": pa.array([_planes(np.diff(k, prepend=np.uint64(0))) for k in np.split(hashes, first[1:])], pa.binary()),
                          "counts": pa.array([c.tobytes() for c in np.split(counts, first[1:])], pa.binary())})
 
     by_block = blocks.groupBy("block")
@@ -182,7 +188,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = ORDER, strength: fl
         _, _, places = runs.order(slices)
         totals = np.empty(len(places), np.int64)
         merged = merged.sort_by("slice")
-        totals[places] = np.concatenate([np.frombuffer(t, np.int64) for t in merged["totals"].to_pylist()])
+        totals[places] = np.concatenate([_numbers(t) for t in merged["totals"].to_pylist()])
         model = Automaton(runs, totals, *known, strength)
         text, bounds = owner(runs.bounds), runs.bounds.tolist()
         return pa.table({
