@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roadflow.operators import costs, graph, routing
 from roadflow.operators import traffic as traffic_ops
-from roadflow.operators import weather as weather_ops
 from roadflow.operators import speeds as speed_ops
 from roadflow.operators.nearest import nearest_edges
 from roadflow.plans import speeds as speed_plans
@@ -49,24 +48,25 @@ def edge_speeds_and_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.edge_speeds(stage(largest_component(spark, tables_dir), "component_edges"))
 
 
-def road_lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Traffic lookup, speed lookup and the one-row worst weather factor."""
+def road_lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Traffic lookup and speed lookup."""
     dedup = traffic_plans.traffic_dedup(spark, tables_dir)
     traffic_lookup = traffic_ops.traffic_lookup(traffic_ops.traffic_by_road(dedup), dedup)
     speed_lookup = speed_ops.speed_lookup(speed_plans.speed_by_road_frame(spark, tables_dir))
-    weather = weather_ops.worst_weather(weather_plans.weather_dedup(spark, tables_dir))
-    return stage(traffic_lookup, "traffic_lookup"), stage(speed_lookup, "speed_lookup"), stage(weather, "weather_factor")
+    return stage(traffic_lookup, "traffic_lookup"), stage(speed_lookup, "speed_lookup")
 
 
 def edge_name_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matched traffic and speed road keys of every routing edge."""
-    traffic_lookup, speed_lookup, _ = road_lookups(spark, tables_dir)
+    traffic_lookup, speed_lookup = road_lookups(spark, tables_dir)
     edges = stage(edge_speeds_and_times(spark, tables_dir), "edge_speeds")
     return costs.edge_name_matching(edges, traffic_lookup, speed_lookup)
 
 
 def costed_edges(edges: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
-    traffic_lookup, speed_lookup, weather = road_lookups(spark, tables_dir)
+    """Edges with their costs; without a weather table the weather factor is 1."""
+    traffic_lookup, speed_lookup = road_lookups(spark, tables_dir)
+    weather = stage(weather_plans.worst_weather_factor(spark, tables_dir), "weather_factor")
     return costs.edge_costs(costs.matched_edges(edges, traffic_lookup, speed_lookup), weather)
 
 

@@ -3,8 +3,9 @@
 Each job reads its source as a stream from the earliest offset and handles
 every micro-batch in ``foreachBatch``: empty batches are skipped; a non-empty
 batch is parsed, deduplicated within the batch and written to the partition
-``batch_id=N`` of a Parquet table with ``overwrite`` mode for that partition
-only, so a retried batch replaces its own rows instead of adding them. Per-batch
+``stream=ID/batch_id=N`` of a Parquet table with ``overwrite`` mode for that
+partition only, so a retried batch replaces its own rows instead of adding them,
+and a stream with a new checkpoint, whose batches count from 0 again, replaces none. Per-batch
 distributions go to a second table the same way. The checkpoint lets a stopped
 job resume without skipping or repeating input. No watermark is set, so late
 rows are kept.
@@ -29,8 +30,10 @@ EMPTY_BATCH = -1
 FILES_PER_TRIGGER = 1000
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
+def batch_path(spark: SparkSession, root: str, batch_id: int) -> str:
+    """The partition of a batch; a stream keeps its id as long as its checkpoint."""
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{root.rstrip('/')}/stream={stream or 'none'}/batch_id={batch_id}"
 
 
 @dataclass
@@ -45,12 +48,13 @@ class BatchJob:
             if batch_id != EMPTY_BATCH and batch.isEmpty():
                 return
             rows = self.transform(batch).persist()
+            spark = batch.sparkSession
             try:
-                rows.write.mode("overwrite").parquet(_batch_path(table, batch_id))
+                rows.write.mode("overwrite").parquet(batch_path(spark, table, batch_id))
                 for name, build in self.counts.items():
-                    build(rows).write.mode("overwrite").parquet(_batch_path(f"{counts_root}/{name}", batch_id))
+                    build(rows).write.mode("overwrite").parquet(batch_path(spark, f"{counts_root}/{name}", batch_id))
                 if self.publish is not None and messages is not None:
-                    self.publish(rows).write.mode("overwrite").parquet(_batch_path(messages, batch_id))
+                    self.publish(rows).write.mode("overwrite").parquet(batch_path(spark, messages, batch_id))
             finally:
                 rows.unpersist()
         return handle
@@ -73,7 +77,7 @@ def run_stream(spark: SparkSession, source: str, job: BatchJob, table: str, chec
 
 
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
-    """A per-batch table with its ``batch_id`` partition column."""
+    """A per-batch table with its partition columns ``stream`` and ``batch_id``."""
     return spark.read.parquet(root)
 
 
@@ -110,13 +114,13 @@ def ways_job() -> BatchJob:
 
 def stored_traffic(spark: SparkSession, table: str) -> DataFrame:
     """The stored traffic table, deduplicated once more across batches."""
-    return traffic_ops.dedup_traffic(read_batches(spark, table).drop("batch_id"))
+    return traffic_ops.dedup_traffic(read_batches(spark, table).drop("stream", "batch_id"))
 
 
 def stored_weather(spark: SparkSession, table: str) -> DataFrame:
-    return weather_ops.dedup_weather(read_batches(spark, table).drop("batch_id"))
+    return weather_ops.dedup_weather(read_batches(spark, table).drop("stream", "batch_id"))
 
 
 def stored_ways(spark: SparkSession, table: str) -> DataFrame:
     """Stored ways deduplicated again across batches: the copy from the newest response wins."""
-    return osm_ops.dedup_ways(read_batches(spark, table).drop("batch_id"))
+    return osm_ops.dedup_ways(read_batches(spark, table).drop("stream", "batch_id"))
