@@ -19,6 +19,13 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
     return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
+def bearing_deg(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Initial great-circle bearing from the first point to the second, -180 to 180 degrees; 0 if they are one."""
+    p1, p2, dlmb = F.radians(lat1), F.radians(lat2), F.radians(lon2) - F.radians(lon1)
+    there = F.degrees(F.atan2(F.sin(dlmb) * F.cos(p2), F.cos(p1) * F.sin(p2) - F.sin(p1) * F.cos(p2) * F.cos(dlmb)))
+    return F.when((lat1 == lat2) & (lon1 == lon2), 0.0).otherwise(there)
+
+
 def on_sphere(lat: Column, lon: Column) -> Column:
     """The position as a point ``(x, y, z)`` of the unit sphere."""
     phi, lmb = F.radians(lat), F.radians(lon)

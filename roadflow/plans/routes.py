@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.operators import costs, graph, routing
+from roadflow.operators import costs, graph, overlay, routing, turns
 from roadflow.operators import traffic as traffic_ops
 from roadflow.operators import speeds as speed_ops
 from roadflow.operators.nearest import nearest_edges
@@ -146,6 +146,32 @@ def shortest_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.shortest_paths(snapped, g["cheapest"], cells=g["cells"])
 
 
+def _border_costs(spark: SparkSession, tables_dir: str, per_degree: int) -> tuple[DataFrame, DataFrame]:
+    """Costs between the border nodes of cells, and the totals of all requests over them."""
+    g = stored_graph(spark, tables_dir)
+    built = overlay.build_overlay(g["cheapest"], g["nodes"], per_degree)
+    weights = g["cheapest"].select("weight").distinct()
+    asked = stage(routing.snap_requests(read_table(spark, tables_dir, "route_requests"), g["nodes"]).crossJoin(
+        F.broadcast(weights)), "requests")
+    pairs = asked.select("weight", F.col("origin_node").alias("src"), F.col("dest_node").alias("dest"))
+    totals = overlay.route_totals(built, pairs.where("src is not null and dest is not null").distinct())
+    answers = stage(asked.join(totals.withColumnsRenamed({"src": "origin_node", "dest": "dest_node"}),
+                               ["weight", "origin_node", "dest_node"], "left").select("route_name", "weight", "total"), "route_totals")
+    places = overlay.map_cells(g["nodes"], per_degree).withColumnRenamed("node", "from_node")
+    return built.costs.select("weight", F.col("src").alias("from_node"), F.col("node").alias("to_node"), "cost").join(
+        places, "from_node").select("weight", "cell_lat", "cell_lon", "from_node", "to_node", "cost"), answers
+
+
+def cell_border_costs(spark: SparkSession, tables_dir: str, per_degree: int = overlay.CELLS_PER_DEGREE) -> DataFrame:
+    """Least costs between the border nodes of every map cell, over ways inside it; all requests are answered from them."""
+    return _border_costs(spark, tables_dir, per_degree)[0]
+
+
+def overlay_route_totals(spark: SparkSession, tables_dir: str, per_degree: int = overlay.CELLS_PER_DEGREE) -> DataFrame:
+    """Least cost of every request and weight, from the stored costs between border nodes."""
+    return _border_costs(spark, tables_dir, per_degree)[1]
+
+
 def route_comparison_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shortest, fastest and adjusted route of every request compared on distance, time and factors."""
     return compare_routes(spark, tables_dir)["summary"]
@@ -162,6 +188,13 @@ def route_variant_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.variant_check(routes["paths"], routes["hops"])
 
 
+def turn_cost_routes(spark: SparkSession, tables_dir: str, seconds_per_degree: float = turns.SECONDS_PER_DEGREE) -> DataFrame:
+    """Fastest adjusted route of every request when turns cost time, too."""
+    g = stored_graph(spark, tables_dir)
+    snapped = stage(routing.snap_requests(read_table(spark, tables_dir, "route_requests"), g["nodes"]), "requests")
+    return turns.turn_cost_routes(snapped, g["cheapest"].where("weight = 'cost_time_s'"), g["nodes"], seconds_per_degree)
+
+
 def station_edge_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The road edge nearest to every position of a traffic station or speed survey, whatever its street name."""
     def positions(rows, kind):

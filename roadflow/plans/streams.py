@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.session import job_folder
+from roadflow.session import job_folder, show_package
 from roadflow.sources.tables import table_path
-from roadflow.streaming import ingest
+from roadflow.streaming import ingest, live
 
 
 def _layout(spark: SparkSession, name: str) -> dict[str, str]:
@@ -52,3 +52,17 @@ def ways_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams street-map elements into the ways table and republishes each way as a message."""
     paths = _run(spark, tables_dir, "osm_elements", ingest.ways_job(), "ways_stream", publish=True)
     return ingest.stored_ways(spark, paths["table"]).drop("response_id")
+
+
+def live_road_state(spark: SparkSession, tables_dir: str, lifetime_hours: float = live.LIFETIME_HOURS) -> DataFrame:
+    """The latest traffic factor of every road that has reported within the lifetime, after all messages."""
+    show_package(spark)
+    checkpoint = job_folder(spark, "live_roads") + "/checkpoint"
+    live.run_live_state(spark, table_path(tables_dir, "traffic_messages"), checkpoint, lifetime_hours)
+    return live.live_state(spark, checkpoint, lifetime_hours)
+
+
+def batchwise_road_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rollup per road, merged from a small summary of every micro-batch."""
+    paths = _run(spark, tables_dir, "traffic_messages", ingest.rollup_job(), "road_rollup")
+    return ingest.merged_rollup(spark, paths["table"])

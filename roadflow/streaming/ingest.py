@@ -19,6 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.functions.text import road_key
 from roadflow.operators import osm as osm_ops
 from roadflow.operators import profile
 from roadflow.operators import traffic as traffic_ops
@@ -112,6 +113,34 @@ def ways_job() -> BatchJob:
                                 "flag_patterns": profile.completeness_patterns}, publish)
 
 
+# Relative error of the distinct count: 1.04 / sqrt(2 ** STATION_BITS), so 5% is more than six standard errors.
+STATION_BITS = 14
+# A median from so large a sketch is within 0.4% of the rows at the middle, merged or not.
+MEDIAN_SIZE = 800
+
+
+def rollup_job() -> BatchJob:
+    """A small summary of each batch per road, which merges with those of other batches."""
+    def summary(batch):
+        records = traffic_ops.parse_traffic(batch).where(F.col("road_name").isNotNull())
+        return records.groupBy(road_key(F.col("road_name"), "traffic").alias("road_key")).agg(
+            F.count(F.lit(1)).alias("measurements"), F.max("traffic_factor").alias("traffic_factor_max"),
+            F.hll_sketch_agg("station_id", STATION_BITS).alias("stations"), F.count("vehicle_count").alias("counts"),
+            F.kll_sketch_agg_bigint(F.col("vehicle_count").cast("long"), F.lit(MEDIAN_SIZE)).alias("vehicle_counts"))
+    return BatchJob(summary)
+
+
+def merged_rollup(spark: SparkSession, table: str) -> DataFrame:
+    """Rollup per road over all stored summaries: exact counts and greatest factor, estimated stations and median."""
+    merged = read_batches(spark, table).groupBy("road_key").agg(
+        F.sum("measurements").alias("measurements_count"), F.max("traffic_factor_max").alias("traffic_factor_max"),
+        F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("stations_count"), F.sum("counts").alias("counts"),
+        F.kll_merge_agg_bigint("vehicle_counts").alias("vehicle_counts"))
+    median = F.when(F.col("counts") > 0, F.kll_sketch_get_quantile_bigint("vehicle_counts", F.lit(0.5)))
+    return merged.select("road_key", "measurements_count", "traffic_factor_max", "stations_count",
+                         median.cast("double").alias("vehicle_count_median"))
+
+
 def stored_traffic(spark: SparkSession, table: str) -> DataFrame:
     """The stored traffic table, deduplicated once more across batches."""
     return traffic_ops.dedup_traffic(read_batches(spark, table).drop("stream", "batch_id"))
