@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.operators import costs, graph, overlay, routing, turns
+from roadflow.operators import costs, departures, graph, overlay, routing, turns
 from roadflow.operators import traffic as traffic_ops
 from roadflow.operators import speeds as speed_ops
 from roadflow.operators.nearest import nearest_edges
@@ -195,6 +195,15 @@ def turn_cost_routes(spark: SparkSession, tables_dir: str, seconds_per_degree: f
     return turns.turn_cost_routes(snapped, g["cheapest"].where("weight = 'cost_time_s'"), g["nodes"], seconds_per_degree)
 
 
+def departure_time_routes(spark: SparkSession, tables_dir: str, times=departures.DEPARTURES, date: str | None = None) -> DataFrame:
+    """Fastest route of every request for several departure times on a day, by default the latest with weather."""
+    g = stored_graph(spark, tables_dir)
+    snapped = stage(routing.snap_requests(read_table(spark, tables_dir, "route_requests"), g["nodes"]), "requests")
+    edges = departures.hourly_edges(g["costed"], traffic_plans.road_hour_profile(spark, tables_dir),
+                                    weather_plans.known_weather(spark, tables_dir), date)
+    return departures.departure_time_routes(snapped, stage(edges, "hourly_edges"), g["cells"], times)
+
+
 def station_edge_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The road edge nearest to every position of a traffic station or speed survey, whatever its street name."""
     def positions(rows, kind):

@@ -25,10 +25,15 @@ def weather_factor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic_ops.value_counts(weather_dedup(spark, tables_dir), "weather_factor")
 
 
+def known_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deduplicated hours, or none without a weather table."""
+    messages = read_optional_parquet(spark, table_path(tables_dir, "weather_messages"), MESSAGES)
+    return ops.dedup_weather(ops.weather_hours(messages))
+
+
 def worst_weather_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The single weather factor applied to every road edge; 1 without a weather table."""
-    messages = read_optional_parquet(spark, table_path(tables_dir, "weather_messages"), MESSAGES)
-    return ops.worst_weather(ops.dedup_weather(ops.weather_hours(messages)))
+    return ops.worst_weather(known_weather(spark, tables_dir))
 
 
 def forecast_hour_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ import heapq
 import math
 import random
 
+import numpy as np
 import pytest
 
-from roadflow.operators import calibration, misspellings, turns
+from roadflow.operators import calibration, interpolation, misspellings, turns
 from tests.test_overlay import city
 
 
@@ -96,3 +97,30 @@ def test_turn_costs(spark, rate):
             assert sum(edges[e] for e in chain) + rate * sum(min(x, 360 - x) for x in angles) == pytest.approx(want, abs=1e-4)
             reached += 1
     assert reached > 5 and got["lost"].path is None
+
+
+@pytest.mark.parametrize("cell_nodes", [4, 1000])
+def test_interpolated_factors(spark, cell_nodes):
+    """Equals the direct solution of all equations, also with parallel edges, loops and many cells."""
+    nodes, edges = city(6, streets=260)
+    pick = random.Random(7)
+    rows = [(u, v, 0) for u, v in edges] + [(u, v, 1) for u, v in list(edges)[:20]] + [(3, 3, 0), (4, 4, 0)]
+    reached, last = {0}, 0
+    while len(reached) > last:
+        last = len(reached)
+        reached |= {x for u, v, _ in rows if u in reached or v in reached for x in (u, v)}
+    rows = [(*r, pick.random() < 0.1, pick.randint(10, 25) / 10) for r in rows if r[0] in reached]
+    system, sums = np.eye(len(rows)), np.zeros(len(rows))
+    for k, (u, v, _, measured, factor) in enumerate(rows):
+        beside = [j for j, r in enumerate(rows) if j != k and {u, v} & {r[0], r[1]}]
+        if measured:
+            sums[k] = factor
+        else:
+            system[k, beside] = -1 / len(beside)
+    want = {r[:3]: f for r, f in zip(rows, np.linalg.solve(system, sums))}
+    table = spark.createDataFrame(rows, "u long, v long, key int, measured boolean, factor double")
+    places = spark.createDataFrame([(k, *at) for k, at in nodes.items()], "id long, lat double, lon double")
+    got = interpolation.interpolate_factors(table, places, cell_nodes=cell_nodes).collect()
+    assert {(r.u, r.v, r.key): r.factor for r in got} == pytest.approx(want, abs=interpolation.TOLERANCE)
+    unknown = interpolation.interpolate_factors(table.withColumn("measured", table["u"] < 0), places)
+    assert {r.factor for r in unknown.collect()} == {1.0}
