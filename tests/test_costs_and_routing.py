@@ -180,3 +180,14 @@ def test_each_variant_is_least_on_its_own_measure(spark, sf001):
             assert all(own <= getattr(other, col) for other in variants.values())
         checked += 1
     assert checked > 0
+
+
+def test_route_edges_name_every_hop(spark):
+    costed = _fixture_costs(spark)
+    cheapest = routing.cheapest_parallel_edges(costed)
+    paths = spark.createDataFrame([("r", "cost_time_s", [1, 4, 5]), ("none", "length", None), ("same", "length", [1])],
+                                  "route_name string, weight string, path array<long>")
+    rows = routing.route_edges(routing.route_hops(paths, cheapest, costed)).orderBy("edge_order").collect()
+    assert [(r.route_name, r.variant, r.edge_order, r.u, r.v, r.name, r.highway, r.length_m, r.base_time_s, r.cost_time_s, r.cost_source)
+            for r in rows] == [("r", "skorygowana ruchem i pogodą", 0, 1, 4, "Leśna", "secondary", 700.0, 42.0, 46.2, "zdm_apr"),
+                               ("r", "skorygowana ruchem i pogodą", 1, 4, 5, "", "secondary", 700.0, 42.0, 46.2, "osmnx_base")]

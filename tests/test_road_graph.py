@@ -6,6 +6,7 @@ import pytest
 
 from roadflow.functions.geo import EARTH_RADIUS_M
 from roadflow.operators import graph
+from roadflow.operators.simplify import simplify_graph
 
 ELEMENTS = ("response_id long, element_type string, element_id long, lat double, lon double, "
             "nodes array<long>, tags map<string,string>")
@@ -53,3 +54,15 @@ def test_largest_component_and_its_nodes(spark):
     edges = graph.largest_component(graph.segment_edges(graph.drivable_ways(rows), graph.node_positions(rows)))
     assert {(e.u, e.v) for e in edges.collect()} == {(3, 4), (4, 5)}
     assert {r.id for r in graph.graph_nodes(edges, graph.node_positions(rows)).collect()} == {3, 4, 5}
+
+
+def test_a_street_between_junctions_becomes_one_edge(spark):
+    """Nodes 2 and 3 only pass through; their parts' lengths add up, and names keep the order of the way."""
+    parts = [(1, 2, "Polna", "50"), (2, 3, "Polna", "30"), (3, 4, "Nowa", "50")]
+    rows = [(u, v, 0, k, [n], ["primary"], m, 100.0 + k) for k, (u, v, n, m) in enumerate(parts)]
+    rows += [(4, x, 0, x, None, ["track"], None, 7.0) for x in (5, 6)] + [(x, 1, 0, 10 * x, None, ["track"], None, 9.0) for x in (7, 8)]
+    edges = spark.createDataFrame(rows, "u long, v long, key int, way_id long, name array<string>, highway array<string>, "
+                                        "maxspeed string, length double")
+    got = {(r.u, r.v): (r.name, r.highway, r.maxspeed, r.length) for r in simplify_graph(edges).collect()}
+    assert got[1, 4] == (["Polna", "Nowa"], ["primary"], "50;30", 303.0)
+    assert set(got) == {(1, 4), (4, 5), (4, 6), (7, 1), (8, 1)}

@@ -41,3 +41,19 @@ def test_empty_sources_give_empty_tables(spark, tmp_path):
     for job in (streams.traffic_stream_ingest, streams.traffic_batch_counts, streams.weather_stream_ingest,
                 streams.weather_batch_counts, streams.ways_stream_ingest):
         assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_weather_and_ways_streams_equal_batch(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from roadflow.plans import osm, streams, weather
+
+    tables = f"{data_root}/sf0.001"
+    for streamed, batch in ((streams.weather_stream_ingest, weather.weather_dedup), (streams.ways_stream_ingest, osm.ways_dedup)):
+        got, want = (job(spark, tables).drop("processed_at") for job in (streamed, batch))
+        got = got.select(*want.columns)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not want.isEmpty()
+    # Every batch's counts add up to its rows.
+    for counts, total in ((streams.traffic_batch_counts, "rows"), (streams.weather_batch_counts, "hours")):
+        sums = counts(spark, tables).groupBy("batch_id").agg(F.sum("count").alias("n"), F.max(total).alias("total")).collect()
+        assert sums and all(r.n == r.total > 0 for r in sums)
