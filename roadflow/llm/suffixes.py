@@ -10,6 +10,11 @@ earliest string with the anchor. Neighbours with a common prefix of ``length`` h
 
 Only anchors that a merged count-min sketch estimates as repeated are sorted. Whole copies of a text are
 settled before, and a block of documents sends equal surroundings once, for its smallest id.
+
+A task induces the tuples of an anchor in memory. If there are too many, as at the edge of a footer that
+very many documents share, it passes them on as they come: they are split by more of the bytes around the
+anchor, one half for strings that reach further back and one for those that reach further ahead, and each
+half is sorted and induced again. Halves of a single string are settled by the least id that has it.
 """
 
 from __future__ import annotations
@@ -19,17 +24,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadflow.llm.blocks import (BASES, SENT, Sketch, anchors, held_in, mixed_bits, repeated, rolling, run_hashes,
+from roadflow.llm.blocks import (BASES, SENT, Sketch, anchors, mixed_bits, repeated, rolling, run_hashes,
                                  store_blocks, window_starts)
 from roadflow.llm.text import filled, owner, per_text, raw
 from roadflow.session import stage
 
 LENGTH = 50
+#: Tuples that a task induces together; each takes about 1.3 KB there.
 ROWS_AT_ONCE = 1 << 16
 #: Text of a block; a task holds some 50 times as much in numbers.
 BLOCK_BYTES = 3 << 20
 BYTE_VALUES = mixed_bits(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASES[0]))
 TUPLE = "anchor long, after binary, before binary, doc_id long, block long, around long"
+FOUND = "block long, around long, found long"
 
 
 class _Bytes:
@@ -116,20 +123,81 @@ def induce(anchor: np.ndarray, after: pa.Array, before: pa.Array, doc_id: np.nda
     return found
 
 
-def _whole_groups(batches, column: str, rows: int):
-    """Batches joined so that rows with the same value, which follow each other, stay together."""
+def _groups(batches, column: str, rows: int):
+    """``(whole, table)``: rows with the same value, which follow each other, are kept together.
+
+    A value with more than ``rows`` rows comes in parts that are not ``whole``.
+    """
     held: list[pa.RecordBatch] = []
+    large = None
     for batch in batches:
+        if large is not None:
+            rest = int(np.searchsorted(batch.column(column).to_numpy(), large, "right"))
+            if rest:
+                yield False, pa.Table.from_batches([batch.slice(0, rest)])
+            batch = batch.slice(rest)
+            if not batch.num_rows:
+                continue
+            large = None
         held.append(batch)
-        if sum(b.num_rows for b in held) >= rows:
+        if sum(b.num_rows for b in held) > rows:
             table = pa.Table.from_batches(held).combine_chunks()
             values = table[column].to_numpy()
-            cut = int(np.argmax(values == values[-1]))
+            cut = int(np.searchsorted(values, values[-1]))
             if cut:
-                yield table.slice(0, cut).combine_chunks()
-            held = table.slice(cut).combine_chunks().to_batches()
-    if held and sum(b.num_rows for b in held):
-        yield pa.Table.from_batches(held).combine_chunks()
+                yield True, table.slice(0, cut).combine_chunks()
+            held, last = [], table.slice(cut).combine_chunks()
+            if last.num_rows > rows:
+                large = values[-1]
+                yield False, last
+            else:
+                held = last.to_batches()
+    if held:
+        yield True, pa.Table.from_batches(held).combine_chunks()
+
+
+def shared_strings(tuples: DataFrame, length: int) -> DataFrame:
+    """``(block, around, found)`` for the rows of ``tuples`` that share a string with a smaller id.
+
+    ``found`` has the bits of ``induce``; a row may come several times with some of its bits each.
+    """
+    rows_at_once = ROWS_AT_ONCE
+
+    def sort(batches):
+        for whole, part in _groups(batches, "anchor", rows_at_once):
+            found = pa.nulls(part.num_rows, pa.int64())
+            if whole:
+                found = pa.array(induce(part["anchor"].to_numpy(), part["after"].combine_chunks(),
+                                        part["before"].combine_chunks(), part["doc_id"].to_numpy(), length))
+                some = pa.array(found.to_numpy() > 0)
+                part, found = part.filter(some), found.filter(some)
+                empty = pa.nulls(part.num_rows, pa.binary())
+                for name in ("after", "before"):
+                    part = part.set_column(part.schema.get_field_index(name), name, empty)
+            yield from part.append_column("found", found).combine_chunks().to_batches()
+
+    # Strings that begin ``low`` to ``high`` bytes before the anchor are open; those bytes and ``length - high`` after it are shared.
+    level = tuples.withColumns({"low": F.lit(0), "high": F.lit(length - length // 2)})
+    results = None
+    while True:
+        done = stage(level.repartition("anchor").sortWithinPartitions("anchor", "after").mapInArrow(
+            sort, f"{TUPLE}, low int, high int, found long"), "induced")
+        found = done.where("found is not null").select("block", "around", "found")
+        results = found if results is None else results.unionByName(found)
+        large = done.where("found is null")
+        if large.isEmpty():
+            return results
+        middle = F.floor((F.col("low") + F.col("high")) / 2).cast("int")
+        halves = large.withColumn("half", F.explode(F.array(
+            F.struct(F.col("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high"))))).withColumns(
+            {"low": F.col("half.low"), "high": F.col("half.high")}).where(
+            F.greatest("low", length - F.octet_length("after")) <= F.least("high", F.octet_length("before")))
+        shared = [F.substring("before", F.lit(1), F.col("low")), F.substring("after", F.lit(1), length - F.col("high"))]
+        level = halves.where("low < high").withColumn("anchor", F.xxhash64("anchor", "low", "high", *shared)).drop("half", "found")
+        single = stage(halves.where("low = high").select("low", F.concat(*shared).alias("string"), "doc_id", "block", "around"), "strings")
+        least = single.groupBy("low", "string").agg(F.min("doc_id").alias("least"))
+        results = results.unionByName(single.join(least, ["low", "string"]).where("doc_id > least").select(
+            "block", "around", F.expr("shiftleft(1L, low)").alias("found")))
 
 
 def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -177,27 +245,22 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             "before": _strings(backwards, len(own.data) - places, before), "doc_id": ids[once],
             "block": np.full(len(once), part["block"][0].as_py()), "around": around[once].view(np.int64)})
 
-    def sort(batches):
-        for part in _whole_groups(batches, "anchor", ROWS_AT_ONCE):
-            ids = part["doc_id"].to_numpy()
-            found = induce(part["anchor"].to_numpy(), part["after"].combine_chunks(), part["before"].combine_chunks(),
-                           ids, length)
-            yield pa.RecordBatch.from_arrays([part["block"].combine_chunks(), part["around"].combine_chunks(),
-                                              pa.array(ids), pa.array(found)], ["block", "around", "doc_id", "found"])
-
     def remove(part: pa.Table, merged: pa.Table) -> pa.Table:
         own = _Bytes(part, length)
         ids, steps = part["doc_id"].to_numpy(), np.zeros(len(own.data) + 1, np.int64)
-        order = np.argsort(keys := merged["around"].to_numpy().view(np.uint64))
-        keys, least, found = keys[order], merged["doc_id"].to_numpy()[order], merged["found"].to_numpy()[order]
-        # Only anchors whose surroundings were sampled can be found again.
         text, before, after, around = own.around(own.anchors)
-        some = held_in(keys, around)
-        places, text, before, after = own.anchors[some], text[some], before[some], after[some]
-        at = np.searchsorted(keys, around[some])
-        later = ids[text] > least[at]
+        # Equal surroundings within the block were sent for their least id only.
+        kinds, kind = np.unique(around, return_inverse=True)
+        least = np.full(len(kinds), np.iinfo(np.int64).max)
+        np.minimum.at(least, kind, ids[text])
+        found = np.zeros(len(kinds), np.int64)
+        keys = merged["around"].to_numpy().view(np.uint64)
+        np.bitwise_or.at(found, np.searchsorted(kinds, keys), merged["found"].to_numpy())
+        found = np.where(ids[text] > least[kind], -1, found[kind])
+        some = found != 0
+        places, before, after, found = own.anchors[some], before[some], after[some], found[some]
         for back in range(length - own.gram + 1):
-            there = (before >= back) & (after + back >= length) & (later | (found[at] >> back & 1 > 0))
+            there = (before >= back) & (after + back >= length) & (found >> back & 1 > 0)
             np.add.at(steps, places[there] - back, 1)
             np.add.at(steps, places[there] - back + length, -1)
         gone = np.cumsum(steps[:-1]) > 0
@@ -213,8 +276,6 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     by_block = blocks.groupBy("block")
     counted = repeated(by_block.applyInArrow(count, SENT), np.uint32)
     tuples = by_block.cogroup(counted.groupBy("block")).applyInArrow(sample, TUPLE)
-    induced = tuples.repartition("anchor").sortWithinPartitions("anchor", "after").mapInArrow(
-        sort, "block long, around long, doc_id long, found long")
-    removed = by_block.cogroup(induced.groupBy("block")).applyInArrow(
+    removed = by_block.cogroup(shared_strings(tuples, length).groupBy("block")).applyInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return removed.unionByName(settled)

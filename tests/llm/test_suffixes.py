@@ -37,6 +37,25 @@ def test_known_strings_are_removed(spark, monkeypatch):
     assert sorted(got, key=str) == sorted(plain(ids, texts, 50), key=str)
 
 
+def test_an_anchor_with_too_many_tuples_is_split(spark, monkeypatch):
+    monkeypatch.setattr(suffixes, "BLOCK_BYTES", 20_000)
+    monkeypatch.setattr(suffixes, "ROWS_AT_ONCE", 20)
+    footer = "All rights reserved by the makers of this small test, see the back page."
+    texts = [f"{prose(k, 20)}{footer}{prose(1000 + k, 20)}" for k in range(400)] + [f"{prose(k % 7, 9)}{footer[k % 30:]}" for k in range(200)]
+    ids = [(k * 7) % 601 for k in range(len(texts))]
+    split = []
+    monkeypatch.setattr(suffixes, "stage", lambda df, name, plain=suffixes.stage: split.append(name) or plain(df, name))
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "10")
+    try:
+        got = [(*r[:-1], bytes(r[-1])) for r in suffixes.remove_repeated(documents(spark, texts, ids)).collect()]
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(got) == sorted(plain(ids, texts, 50))
+    assert split.count("induced") > 3
+
+
 def test_induced_strings_match_all_pairs():
     draw = np.random.default_rng(2)
     gram, length, rows = 4, 8, []
