@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadflow.operators.graph import component_labels
 from roadflow.session import stage
 
 
@@ -23,39 +24,9 @@ def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``(node, label)``: the smallest node reachable over ``links(a, b)``, for nodes with a smaller one.
-
-    Each round replaces every node by its smallest neighbour, so a component shrinks until one node
-    is left; the replacements are then followed back to front. Both are written tables, which
-    survive the loss of executors, and one flag a round comes to the driver. A node that keeps its
-    own label needs no row. Links of a node to itself count for nothing.
-    """
-    rounds = []
-    left = stage(links.select("a", "b").where("a <> b").distinct(), "links")
-    while not left.isEmpty():
-        both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        moved = stage(both.groupBy("a").agg(F.min("b").alias("to")).where("to < a")
-                      .withColumnRenamed("a", "node"), "replaced")
-        rounds.append(moved)
-        for end in ("a", "b"):
-            left = left.join(moved, left[end] == moved["node"], "left").withColumn(
-                end, F.coalesce("to", end)).select("a", "b")
-        left = stage(left.where("a <> b").distinct(), "links")
-    if not rounds:
-        return left.select(F.col("a").alias("node"), F.col("b").alias("label"))
-    labels = rounds.pop().withColumnRenamed("to", "label")
-    while rounds:
-        later = labels.select(F.col("node").alias("to"), "label")
-        earlier = rounds.pop()
-        moved = earlier.join(later, "to", "left").select("node", F.coalesce("label", "to").alias("label"))
-        labels = stage(moved.unionByName(labels.join(earlier.select("node"), "node", "left_anti")), "labels")
-    return labels
-
-
 def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, label, component_id)``: for each of ``nodes(node, id)`` the smallest node and ``id`` that links reach."""
-    labels = components(links).withColumnRenamed("node", "_node")
+    labels = component_labels(links.select(F.col("a").alias("u"), F.col("b").alias("v"))).withColumnRenamed("node", "_node")
     named = stage(nodes.join(labels, F.col("node") == F.col("_node"), "left").select(
         "node", F.coalesce("label", "node").alias("label"), "id"), "labelled")
     least = stage(named.groupBy("label").agg(F.min("id").alias("component_id")), "least")

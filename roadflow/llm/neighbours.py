@@ -2,8 +2,8 @@
 
 Vectors of one label form the root of every tree. A node with too many vectors is split at the median
 of their projections on a random direction; vectors close to the median go to both sides, so that few
-neighbours part. Splitting ends when a leaf is small or when most of a node would go both ways, as in a
-dense cluster. Within leaves all cosines are computed, in tiles, so a leaf of any size is compared
+neighbours part. Splitting ends when a leaf is small or when so many would go both ways, as in a dense
+cluster, that both sides together have no fewer pairs to compare. Within leaves all cosines are computed, in tiles, so a leaf of any size is compared
 whole. A pair that meets in several leaves counts in the first of them only. Equal vectors are handled
 as one with a weight, and tiles return counts and spanning links, never the pairs.
 """
@@ -23,10 +23,12 @@ LEAST_COSINE = 0.98
 TREES = 3
 LEAF_ROWS = 1000
 TILE_ROWS = 512
-#: Vectors of length 1 this close to a split go to both sides. Two at cosine 0.98 are 0.2 apart, of which
-#: a random direction in d dimensions shows about 0.2 / sqrt(d).
-MARGIN = 0.03
-MOST_SHARED = 0.5
+#: Vectors of length 1 go to both sides of a split if they are closer to it than this, divided by the root
+#: of their dimension. Two at cosine 0.98 are 0.2 apart, of which a random direction in d dimensions shows
+#: about 0.2 / sqrt(d); they part only if each is beyond the margin, so if it shows more than twice that.
+MARGIN = 0.1
+#: With a share s on both sides, these hold (1 + s)^2 / 2 of the node's pairs.
+MOST_SHARED = 2 ** 0.5 - 1
 
 
 def _unit(vectors: pa.Array, rows: int) -> np.ndarray:
@@ -55,25 +57,29 @@ def leaves(points: DataFrame, trees: int = TREES, leaf_rows: int = LEAF_ROWS, ma
 
     ``points`` has ``node``, ``group`` (the root that a vector belongs to) and ``vector``.
     """
-    growing = points.withColumn("tree", F.explode(F.array(*map(F.lit, range(trees))))).select(
+    sizes = points.groupBy("group").agg(F.count("*").alias("size"))
+    roots = points.join(sizes, "group")
+    done = roots.where(F.col("size") <= leaf_rows).select(F.xxhash64("group").alias("place"), "node", "vector")
+    growing = roots.where(F.col("size") > leaf_rows).withColumn("tree", F.explode(F.array(*map(F.lit, range(trees))))).select(
         "node", F.xxhash64("group", "tree").alias("place"), "vector")
-    done = None
     while True:
         placed = stage(growing.mapInArrow(_projections, "node long, place long, vector array<double>, side double"),
                        "projected")
-        middle = placed.groupBy("place").agg(F.count("*").alias("n"), F.percentile_approx("side", 0.5).alias("middle"))
-        near = F.abs(F.col("side") - F.col("middle")) <= margin
-        shared = placed.join(middle, "place").groupBy("place", "n", "middle").agg(
-            F.sum(near.cast("long")).alias("both"))
-        splits = stage(shared.where((F.col("n") > leaf_rows) & (F.col("both") <= MOST_SHARED * F.col("n"))), "splits")
+        middle = placed.groupBy("place").agg(F.percentile_approx("side", 0.5).alias("middle"))
+        near = F.abs(F.col("side") - F.col("middle")) * F.sqrt(F.size("vector")) <= margin
+        low, high = near | (F.col("side") < F.col("middle")), near | (F.col("side") >= F.col("middle"))
+        splits = stage(placed.join(middle, "place").groupBy("place", "middle").agg(
+            F.count_if(low).alias("low"), F.count_if(high).alias("high"), F.count("*").alias("n")).where(
+            F.col("low") + F.col("high") <= (1 + MOST_SHARED) * F.col("n")), "splits")
         ended = placed.join(splits, "place", "left_anti").select("place", "node", "vector")
-        done = ended if done is None else done.unionByName(ended)
-        if splits.isEmpty():
+        sides = F.filter(F.array(F.when(low, F.struct(F.lit(0).alias("to"), F.col("low").alias("size"))),
+                                 F.when(high, F.struct(F.lit(1).alias("to"), F.col("high").alias("size")))), F.isnotnull)
+        halves = placed.join(splits, "place").withColumn("half", F.explode(sides)).select(
+            "node", F.xxhash64("place", "half.to").alias("place"), "vector", "half.size")
+        done = done.unionByName(ended).unionByName(halves.where(F.col("size") <= leaf_rows).drop("size"))
+        if splits.where(F.greatest("low", "high") > leaf_rows).isEmpty():
             return done
-        sides = F.when(near, F.array(F.lit(0), F.lit(1))).when(
-            F.col("side") < F.col("middle"), F.array(F.lit(0))).otherwise(F.array(F.lit(1)))
-        growing = placed.join(splits, "place").withColumn("to", F.explode(sides)).select(
-            "node", F.xxhash64("place", "to").alias("place"), "vector")
+        growing = halves.where(F.col("size") > leaf_rows).drop("size")
 
 
 def _compare(tile: pd.DataFrame, least_cosine: float) -> pd.DataFrame:

@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from roadflow.llm import neighbours
+from roadflow.llm import components, neighbours
+from roadflow.operators import graph
 
 
 def plain_links(rows):
@@ -39,3 +41,21 @@ def test_links_match_all_pairs(spark, monkeypatch, leaf_rows, tile_rows):
     assert all(g[0] == w[0] and g[1] <= w[1] for g, w in zip(got, want))
     assert [g[2] for g in got] == [w[2] for w in want]
     assert neighbours.link_vectors(table.where("false")).collect() == []
+
+
+def test_long_vectors_are_split(spark):
+    draw = np.random.default_rng(5)
+    points = spark.createDataFrame([(k, 1, v.tolist()) for k, v in enumerate(draw.standard_normal((1200, 384)))],
+                                   "node long, group long, vector array<double>")
+    sizes = [r["count"] for r in neighbours.leaves(points, leaf_rows=100).groupBy("place").count().collect()]
+    assert max(sizes) <= 100 and sum(n * n for n in sizes) < 1200 ** 2 / 2
+
+
+def test_a_long_chain_is_one_component(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(graph, "stage", lambda df, name, plain=graph.stage: rounds.append(name) or plain(df, name))
+    nodes = spark.range(1000).select(F.col("id").alias("node"), (F.col("id") + 5).alias("id"))
+    links = spark.range(998).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = components.smallest_ids(nodes, links).groupBy("label", "component_id").count().collect()
+    assert sorted(map(tuple, found)) == [(0, 5, 999), (999, 1004, 1)]
+    assert rounds.count("least") <= 12
