@@ -4,7 +4,7 @@ Known forms are found by pattern. Beyond them, a string of mixed characters that
 after a word such as "password" or "bearer" is compressed twice with a zstandard dictionary of
 common identifiers: the text before it alone, without copies of the string, and with the string behind
 it. Ordinary names cost few further bytes; a random key costs nearly its own length and is reported.
-What is reported once in a text is reported wherever else it stands there.
+Paths and slugs, made of plain words and numbers, are no candidates. What is reported once in a text is reported wherever else it stands there.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ LEAST_LENGTH = 16
 #: Further lines of a key that is wrapped, the last one also if it is short.
 WRAPPED = re.compile(r"(?:\r?\n[A-Za-z0-9+/=]{40,})*(?:\r?\n[A-Za-z0-9+/=]+(?=\r?\n-----END))?")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST_LENGTH)
+#: Words, numbers and short marks such as "v2" between separators, as in the path of an address.
+SLUG = re.compile(r"[-+/_=]*(?:(?:[A-Z]?[a-z]+|[0-9]+|[a-z0-9]{1,4})(?:[-+/_=]+|$))+")
 LETTER, DIGIT = re.compile("[A-Za-z]"), re.compile("[0-9]")
 #: Texts without a match of this hold neither a known form nor a sensitive word.
 WORTH_READING = "(?i)password|passwd|secret|token|api[ _-]?key|credential|bearer|private[ _-]?key|signature|AKIA|[0-9a-f]{24}"
@@ -96,7 +98,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         while near := CANDIDATE.search(text, max(seen, word.end()), limit):
             start, seen = CANDIDATE.match(text, near.start()).span()
             string = text[start:seen]
-            mixed = LETTER.search(string) and DIGIT.search(string)
+            mixed = LETTER.search(string) and DIGIT.search(string) and not SLUG.fullmatch(string)
             if mixed and novelty(text[max(0, start - CONTEXT):start].replace(string, ""), string) >= NOVELTY:
                 seen = WRAPPED.match(text, seen).end()
                 found.append((start, 3, seen))

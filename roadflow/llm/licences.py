@@ -40,12 +40,25 @@ NOTICES = {
         Lesser General Public License as published by the Free Software Foundation""",
     "agpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
         Affero General Public License as published by the Free Software Foundation""",
+    "bsd-3": """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission""",
+    "bsd-4": """All advertising materials mentioning features or use of this software must display the following
+        acknowledgement""",
+    "cc0": """To the extent possible under law, the author has waived all copyright and related or neighboring rights
+        to this work""",
+    "epl-2": """This program and the accompanying materials are made available under the terms of the Eclipse Public
+        License 2.0""",
+    "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies""",
+    "mpl-2": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at""",
+    "unlicense": "This is free and unencumbered software released into the public domain",
 }
 #: Words that must stand together in a notice with this label, as similar notices differ in them.
 DISTINCT = {
     "gpl-3": "GNU General Public License, version 3", "gpl-2": "GNU General Public License, version 2",
     "gpl": "GNU General Public License", "lgpl": "GNU Lesser General Public License",
-    "agpl": "GNU Affero General Public License"}
+    "agpl": "GNU Affero General Public License", "epl-2": "Eclipse Public License 2.0", "mpl-2": "Mozilla Public License, v. 2.0"}
 #: Names of the licences that differ in conditions and version only.
 COMMONS = {
     "Attribution": "cc-by", "Attribution-ShareAlike": "cc-by-sa", "Attribution-NonCommercial": "cc-by-nc",
@@ -57,8 +70,13 @@ VERSIONS = ("4.0 International", "3.0 Unported", "2.5 Generic", "2.0 Generic", "
 KNOWN = [(label, text, DISTINCT.get(label, "")) for label, text in NOTICES.items()] + [
     (label, f"This work is licensed under the GNU {name}General Public License", DISTINCT[label])
     for label, name in (("gpl", ""), ("lgpl", "Lesser "), ("agpl", "Affero "))] + [
-    (label, f"This work is licensed under a Creative Commons {name} {version} License", f"{name} {version.split()[0]}")
-    for name, label in COMMONS.items() for version in VERSIONS]
+    ("gpl-2", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+        General Public License version 2 as published by the Free Software Foundation""", DISTINCT["gpl-2"])] + [
+    (label, f"{opening} Creative Commons {name} {version} License", f"{name} {version.split()[0]}")
+    for name, label in COMMONS.items() for version in VERSIONS
+    for opening in ("This work is licensed under a", "distributed under the terms of the")] + [
+    (label, f"distributed under the terms of the Creative Commons {name} License", f"Creative Commons {name} License")
+    for name, label in COMMONS.items()]
 #: Lower-cases A-Z and turns every other ASCII character but letters and digits into a space.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32 for c in range(256))
 LEAST_RUN = 4

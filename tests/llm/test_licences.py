@@ -33,7 +33,11 @@ def test_similar_notices_are_told_apart_and_placed(spark):
     want = {commons + f"{name} 4.0 International License": label for name, label in licences.COMMONS.items()} | {
         commons + "Attribution 3.0 United States License": "cc-by", gnu + "General Public License, version 2": "gpl-2",
         gnu + "General Public License v3": "gpl", licences.NOTICES["lgpl"]: "lgpl", licences.NOTICES["agpl"]: "agpl",
-        licences.NOTICES["gpl"]: "gpl", gnu + "Lesser General Public License, version 3": "lgpl"}
+        licences.NOTICES["gpl"]: "gpl", gnu + "Lesser General Public License, version 3": "lgpl",
+        licences.NOTICES["gpl"].replace("License as", "License version 2 as"): "gpl-2",
+        "distributed under the terms of the Creative Commons Attribution 4.0 International License": "cc-by",
+        "distributed under the terms of the Creative Commons Attribution-NonCommercial License": "cc-by-nc"} | {
+        licences.NOTICES[label]: label for label in ("bsd", "bsd-3", "bsd-4", "cc0", "epl-2", "isc", "mpl-2", "unlicense")}
     texts = [f"{prose(1, 7)} {t} {prose(2, 30)} {licences.NOTICES['mit']}" for t in want]
     got = {r["doc_id"]: r for r in licences.scan(documents(spark, texts)).collect()}
     for k, (text, label) in enumerate(want.items()):
