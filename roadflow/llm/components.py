@@ -24,9 +24,14 @@ def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+def components(links: DataFrame) -> DataFrame:
+    """``(node, label)``: the smallest node reachable over ``links(a, b)``, for nodes with a smaller one."""
+    return component_labels(links.select(F.col("a").alias("u"), F.col("b").alias("v"))).where("label < node")
+
+
 def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(node, label, component_id)``: for each of ``nodes(node, id)`` the smallest node and ``id`` that links reach."""
-    labels = component_labels(links.select(F.col("a").alias("u"), F.col("b").alias("v"))).withColumnRenamed("node", "_node")
+    labels = components(links).withColumnRenamed("node", "_node")
     named = stage(nodes.join(labels, F.col("node") == F.col("_node"), "left").select(
         "node", F.coalesce("label", "node").alias("label"), "id"), "labelled")
     least = stage(named.groupBy("label").agg(F.min("id").alias("component_id")), "least")
