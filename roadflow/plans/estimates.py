@@ -32,7 +32,7 @@ def misspelt_road_names(spark: SparkSession, tables_dir: str, most: int = 2) ->
 def interpolated_edge_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic factor and cost of every edge, estimated from the edges around it where none was measured."""
     show_package(spark)
-    g = routes.stored_graph(spark, tables_dir)
+    g = routes.stored_graph(spark, tables_dir, routed=False)
     measured = F.col("traffic_road_key").isNotNull() | F.col("speed_road_key").isNotNull()
     known = g["costed"].select("u", "v", "key", measured.alias("measured"), F.col("traffic_speed_factor").alias("factor"))
     times = g["costed"].select("u", "v", "key", "travel_time", "weather_factor")

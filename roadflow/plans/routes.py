@@ -12,7 +12,7 @@ from roadflow.operators.nearest import nearest_edges
 from roadflow.plans import speeds as speed_plans
 from roadflow.plans import traffic as traffic_plans
 from roadflow.plans import weather as weather_plans
-from roadflow.session import job_folder, stage
+from roadflow.session import job_folder, side_by_side, stage
 from roadflow.sources.files import write_sorted_csv
 from roadflow.sources.tables import read_table
 
@@ -50,10 +50,14 @@ def edge_speeds_and_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def road_lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Traffic lookup and speed lookup."""
-    dedup = traffic_plans.traffic_dedup(spark, tables_dir)
-    traffic_lookup = traffic_ops.traffic_lookup(traffic_ops.traffic_by_road(dedup), dedup)
-    speed_lookup = speed_ops.speed_lookup(speed_plans.speed_by_road_frame(spark, tables_dir))
-    return stage(traffic_lookup, "traffic_lookup"), stage(speed_lookup, "speed_lookup")
+    def traffic_lookup():
+        dedup = stage(traffic_plans.traffic_dedup(spark, tables_dir), "traffic_records")
+        return stage(traffic_ops.traffic_lookup(traffic_ops.traffic_by_road(dedup), dedup), "traffic_lookup")
+
+    def speed_lookup():
+        return stage(speed_ops.speed_lookup(speed_plans.speed_by_road_frame(spark, tables_dir)), "speed_lookup")
+
+    return tuple(side_by_side(spark, traffic_lookup, speed_lookup))
 
 
 def edge_name_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,16 +67,23 @@ def edge_name_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     return costs.edge_name_matching(edges, traffic_lookup, speed_lookup)
 
 
-def costed_edges(edges: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Edges with their costs; without a weather table the weather factor is 1."""
-    traffic_lookup, speed_lookup = road_lookups(spark, tables_dir)
-    weather = stage(weather_plans.worst_weather_factor(spark, tables_dir), "weather_factor")
+def cost_factors(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Traffic lookup, speed lookup and weather factor; without a weather table the weather factor is 1."""
+    lookups, weather = side_by_side(spark, lambda: road_lookups(spark, tables_dir),
+                                    lambda: stage(weather_plans.worst_weather_factor(spark, tables_dir), "weather_factor"))
+    return *lookups, weather
+
+
+def costed_edges(edges: DataFrame, traffic_lookup: DataFrame, speed_lookup: DataFrame, weather: DataFrame) -> DataFrame:
+    """Edges with their costs by ``cost_factors``."""
     return costs.edge_costs(costs.matched_edges(edges, traffic_lookup, speed_lookup), weather)
 
 
 def edge_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic-, speed- and weather-adjusted cost and cost source of every routing edge."""
-    return costed_edges(stage(edge_speeds_and_times(spark, tables_dir), "edge_speeds"), spark, tables_dir)
+    edges, factors = side_by_side(spark, lambda: stage(edge_speeds_and_times(spark, tables_dir), "edge_speeds"),
+                                  lambda: cost_factors(spark, tables_dir))
+    return costed_edges(edges, *factors)
 
 
 def cost_source_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,30 +94,40 @@ def cheapest_parallel_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.cheapest_parallel_edges(edge_costs(spark, tables_dir))
 
 
-def stored_graph(spark: SparkSession, tables_dir: str, simplified: bool = False) -> dict[str, DataFrame]:
-    """Builds the costed graph once and stores it as Parquet in a fresh job folder.
+def stored_graph(spark: SparkSession, tables_dir: str, simplified: bool = False, routed: bool = True) -> dict[str, DataFrame]:
+    """Builds the costed graph once, snaps the requests to it if ``routed``, and stores all as Parquet in a fresh job folder.
 
     Routing rounds then read stored tables instead of recomputing the graph.
     """
     folder = job_folder(spark, "graph")
     elements = _elements(spark, tables_dir)
-    positions = graph.node_positions(elements)
-    positions = stage(positions, "node_positions")
-    edges = graph.largest_component(stage(graph.segment_edges(graph.drivable_ways(elements), positions), "segments"))
-    if simplified:
-        from roadflow.operators.simplify import simplify_graph
-        edges = simplify_graph(edges)
-    edges.write.mode("overwrite").parquet(folder + "/component")
-    component = spark.read.parquet(folder + "/component")
-    costed = costed_edges(graph.edge_speeds(component), spark, tables_dir)
-    costed.write.mode("overwrite").parquet(folder + "/costed")
-    costed = spark.read.parquet(folder + "/costed")
-    graph.graph_nodes(component, positions).write.mode("overwrite").parquet(folder + "/nodes")
-    routing.cheapest_parallel_edges(costed).write.mode("overwrite").parquet(folder + "/cheapest")
-    nodes = spark.read.parquet(folder + "/nodes")
-    routing.grid_cells(nodes).write.mode("overwrite").parquet(folder + "/cells")
-    return {"folder": folder, "costed": costed, "nodes": nodes, "cells": spark.read.parquet(folder + "/cells"),
-            "cheapest": spark.read.parquet(folder + "/cheapest")}
+
+    def stored(rows, name):
+        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def component():
+        positions = stage(graph.node_positions(elements), "node_positions")
+        edges = graph.largest_component(stage(graph.segment_edges(graph.drivable_ways(elements), positions), "segments"))
+        if simplified:
+            from roadflow.operators.simplify import simplify_graph
+            edges = simplify_graph(edges)
+        return stored(edges, "component"), positions
+
+    def costed():
+        rows = stored(costed_edges(graph.edge_speeds(edges), *factors), "costed")
+        return rows, stored(routing.cheapest_parallel_edges(rows), "cheapest")
+
+    def placed():
+        nodes = stored(graph.graph_nodes(edges, positions), "nodes")
+        cells = stored(routing.grid_cells(nodes), "cells")
+        snapped = {"snapped": stored(routing.snap_requests(
+            read_table(spark, tables_dir, "route_requests"), nodes), "snapped")} if routed else {}
+        return {"nodes": nodes, "cells": cells} | snapped
+
+    (edges, positions), factors = side_by_side(spark, component, lambda: cost_factors(spark, tables_dir))
+    (costed_rows, cheapest), places = side_by_side(spark, costed, placed)
+    return {"folder": folder, "costed": costed_rows, "cheapest": cheapest} | places
 
 
 def node_snapping(spark: SparkSession, tables_dir: str, cap_m: float | None = None) -> DataFrame:
@@ -123,11 +144,7 @@ def compare_routes(spark: SparkSession, tables_dir: str, simplified: bool = Fals
     """Routes every request by length, travel time and adjusted cost; writes both tables as CSV."""
     g = stored_graph(spark, tables_dir, simplified=simplified)
     folder = g["folder"]
-    requests = read_table(spark, tables_dir, "route_requests")
-    snapped = routing.snap_requests(requests, g["nodes"])
-    snapped.write.mode("overwrite").parquet(folder + "/snapped")
-    snapped = spark.read.parquet(folder + "/snapped")
-    paths = levels.shortest_paths(snapped, g["cheapest"], g["nodes"])
+    paths = levels.shortest_paths(g["snapped"], g["cheapest"], g["nodes"])
     paths.write.mode("overwrite").parquet(folder + "/paths")
     paths = spark.read.parquet(folder + "/paths")
     hops = stage(routing.route_hops(paths, g["cheapest"], g["costed"]), "route_hops")
@@ -135,15 +152,13 @@ def compare_routes(spark: SparkSession, tables_dir: str, simplified: bool = Fals
     edges = stage(routing.route_edges(hops), "route_edges")
     write_sorted_csv(summary, folder + "/route_summary", ["route_name", "weight"])
     write_sorted_csv(edges, folder + "/route_edges", ["route_name", "variant", "edge_order"])
-    return {"paths": paths, "hops": hops, "summary": summary, "edges": edges, "snapped": snapped, "folder": folder}
+    return {"paths": paths, "hops": hops, "summary": summary, "edges": edges, "snapped": g["snapped"], "folder": folder}
 
 
 def shortest_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-weight path of every request under each routing weight."""
     g = stored_graph(spark, tables_dir)
-    requests = read_table(spark, tables_dir, "route_requests")
-    snapped = routing.snap_requests(requests, g["nodes"])
-    return levels.shortest_paths(snapped, g["cheapest"], g["nodes"])
+    return levels.shortest_paths(g["snapped"], g["cheapest"], g["nodes"])
 
 
 def _border_costs(spark: SparkSession, tables_dir: str, per_degree: int) -> tuple[DataFrame, DataFrame]:
@@ -151,8 +166,7 @@ def _border_costs(spark: SparkSession, tables_dir: str, per_degree: int) -> tupl
     g = stored_graph(spark, tables_dir)
     built = overlay.build_overlay(g["cheapest"], g["nodes"], per_degree)
     weights = g["cheapest"].select("weight").distinct()
-    asked = stage(routing.snap_requests(read_table(spark, tables_dir, "route_requests"), g["nodes"]).crossJoin(
-        F.broadcast(weights)), "requests")
+    asked = stage(g["snapped"].crossJoin(F.broadcast(weights)), "requests")
     pairs = asked.select("weight", F.col("origin_node").alias("src"), F.col("dest_node").alias("dest"))
     totals = overlay.route_totals(built, pairs.where("src is not null and dest is not null").distinct())
     answers = stage(asked.join(totals.withColumnsRenamed({"src": "origin_node", "dest": "dest_node"}),
@@ -191,17 +205,15 @@ def route_variant_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def turn_cost_routes(spark: SparkSession, tables_dir: str, seconds_per_degree: float = turns.SECONDS_PER_DEGREE) -> DataFrame:
     """Fastest adjusted route of every request when turns cost time, too."""
     g = stored_graph(spark, tables_dir)
-    snapped = stage(routing.snap_requests(read_table(spark, tables_dir, "route_requests"), g["nodes"]), "requests")
-    return turns.turn_cost_routes(snapped, g["cheapest"].where("weight = 'cost_time_s'"), g["nodes"], seconds_per_degree)
+    return turns.turn_cost_routes(g["snapped"], g["cheapest"].where("weight = 'cost_time_s'"), g["nodes"], seconds_per_degree)
 
 
 def departure_time_routes(spark: SparkSession, tables_dir: str, times=departures.DEPARTURES, date: str | None = None) -> DataFrame:
     """Fastest route of every request for several departure times on a day, by default the latest with weather."""
     g = stored_graph(spark, tables_dir)
-    snapped = stage(routing.snap_requests(read_table(spark, tables_dir, "route_requests"), g["nodes"]), "requests")
     edges = departures.hourly_edges(g["costed"], traffic_plans.road_hour_profile(spark, tables_dir),
                                     weather_plans.known_weather(spark, tables_dir), date)
-    return departures.departure_time_routes(snapped, stage(edges, "hourly_edges"), g["cells"], times)
+    return departures.departure_time_routes(g["snapped"], stage(edges, "hourly_edges"), g["cells"], times)
 
 
 def station_edge_matching(spark: SparkSession, tables_dir: str) -> DataFrame:

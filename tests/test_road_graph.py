@@ -1,12 +1,15 @@
 """The road graph from street-map elements: drivable ways, directed edges, speeds and travel times."""
 
 import math
+import threading
 
+import pyarrow as pa
 import pytest
 
 from roadflow.functions.geo import EARTH_RADIUS_M
-from roadflow.operators import graph
+from roadflow.operators import graph, linking
 from roadflow.operators.simplify import simplify_graph
+from roadflow.session import side_by_side, stage
 
 ELEMENTS = ("response_id long, element_type string, element_id long, lat double, lon double, "
             "nodes array<long>, tags map<string,string>")
@@ -66,3 +69,27 @@ def test_a_street_between_junctions_becomes_one_edge(spark):
     got = {(r.u, r.v): (r.name, r.highway, r.maxspeed, r.length) for r in simplify_graph(edges).collect()}
     assert got[1, 4] == (["Polna", "Nowa"], ["primary"], "50;30", 303.0)
     assert set(got) == {(1, 4), (4, 5), (4, 6), (7, 1), (8, 1)}
+
+
+def test_links_of_a_range_lead_to_its_smallest_node():
+    chain = pa.RecordBatch.from_pydict({"u": [1, 4, 3, 9, 7], "v": [2, 3, 2, 8, 7]})
+    joined = pa.Table.from_batches(linking.join_links([chain.slice(0, 2), chain.slice(2)])).to_pydict()
+    assert dict(zip(joined["u"], joined["v"])) == {1: 1, 2: 1, 3: 1, 4: 1, 7: 7, 8: 8, 9: 8}
+
+
+def test_largest_component_of_a_long_road_needs_few_rounds(spark, monkeypatch):
+    rows = [(k, k + 1) for k in range(3000)] + [(5000 + k, 5001 + k) for k in range(2000)] + [(9000, 9000)]
+    edges, steps = spark.createDataFrame(rows, "u long, v long"), []
+    monkeypatch.setattr(graph, "stage", lambda df, name: steps.append(name) or stage(df, name))
+    assert {tuple(r) for r in graph.largest_component(edges).collect()} == set(rows[:3000])
+    assert steps.count("least") <= 5
+
+
+def test_independent_jobs_run_at_the_same_time(spark):
+    meeting = threading.Barrier(2, timeout=60)
+
+    def job(rows):
+        meeting.wait()
+        return spark.range(rows).count()
+
+    assert side_by_side(spark, lambda: job(3), lambda: job(4)) == [3, 4]
