@@ -59,3 +59,15 @@ def test_a_long_chain_is_one_component(spark, monkeypatch):
     found = components.smallest_ids(nodes, links).groupBy("label", "component_id").count().collect()
     assert sorted(map(tuple, found)) == [(0, 5, 999), (999, 1004, 1)]
     assert rounds.count("least") <= 12
+
+
+def test_many_splits_take_few_passes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(neighbours, "stage", lambda df, name, plain=neighbours.stage: passes.append(name) or plain(df, name))
+    draw = np.random.default_rng(6)
+    points = spark.createDataFrame([(k, k % 2, v.tolist()) for k, v in enumerate(draw.standard_normal((6000, 8)))],
+                                   "node long, group long, vector array<double>")
+    found = neighbours.leaves(points, leaf_rows=200)
+    assert found.groupBy("place").count().agg(F.max("count")).first()[0] <= 200
+    assert found.select("node").distinct().count() == 6000
+    assert len(passes) <= 3
