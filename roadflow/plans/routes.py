@@ -29,7 +29,7 @@ def drivable_ways(spark: SparkSession, tables_dir: str, centre=None, dist_m=None
 def segment_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directed edges of consecutive node pairs of the drivable ways."""
     elements = _elements(spark, tables_dir)
-    return graph.segment_edges(graph.drivable_ways(elements), graph.node_positions(elements))
+    return graph.segment_edges(graph.drivable_ways(elements), stage(graph.node_positions(elements), "node_positions"))
 
 
 def largest_component(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ import threading
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from roadflow import session
 from roadflow.functions.geo import EARTH_RADIUS_M
 from roadflow.operators import graph, linking
 from roadflow.operators.simplify import simplify_graph
@@ -93,3 +95,12 @@ def test_independent_jobs_run_at_the_same_time(spark):
         return spark.range(rows).count()
 
     assert side_by_side(spark, lambda: job(3), lambda: job(4)) == [3, 4]
+
+
+def test_no_task_gets_more_edges_as_the_map_grows(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 5)
+    nodes = spark.range(200).select("id", (F.col("id") / 1000).alias("lat"), F.lit(21.0).alias("lon"))
+    ways = spark.createDataFrame([(1, list(range(200)), {"highway": "primary"})], "id long, nodes array<long>, tags map<string, string>")
+    edges = graph.segment_edges(ways, nodes)
+    tasks = [r["count"] for r in edges.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 398 and max(tasks) < 60
