@@ -1,8 +1,11 @@
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +67,16 @@ def test_no_documents_and_no_learning_texts(spark):
     rows = {r["doc_id"]: r for r in scoring.score_texts(docs, F.lit(None).cast("boolean")).collect()}
     assert (rows[0]["train_tokens"], rows[0]["n_known"], rows[0]["n_tokens"]) == (0, 0, 3)
     assert rows[0]["score"] == rows[0]["base_score"] == 0
+
+
+def test_memory_of_a_block_stays_near_the_size_of_its_texts():
+    """Two workers share an executor, so what a task keeps for each token has to be small."""
+    texts = [prose(k, 2000) for k in range(100)]
+    runs = scoring._Runs(pa.table({"text": texts}), 2)
+    tracemalloc.start()
+    model = scoring.Automaton(runs, np.ones(sum(len(level.hashes) for level in runs.levels), np.int64), 1000, 100, 5.0)
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    per_run = sum(len(level.hashes) for level in runs.levels)
+    assert model and kept < 20 * per_run + 4 * len(runs.tokens)
+    assert sum(level.ids.nbytes for level in runs.levels) <= 8 * len(runs.tokens)
